@@ -95,3 +95,26 @@ def to_wide(long: DataFrame, factors: Sequence[str], column: str = "year", value
     """The report view: one row per factor tuple, one column per column value."""
     values = [r[0] for r in long.select(column).distinct().orderBy(column).collect()]
     return long.groupBy(*factors).pivot(column, values).agg(F.first(value)).orderBy(*factors)
+
+
+def densify(agg: DataFrame, factors: Sequence[str], column: str, fills: dict) -> DataFrame:
+    """Complete an aggregated long frame to the grid *observed factor tuples x observed column values*.
+
+    ``agg`` holds one row per observed cell; cells absent from it get the
+    ``fills`` value for each measure, while present cells keep their values
+    (NULL included). One pivot shuffle over the factors; no cross join.
+    """
+    factors = list(factors)
+    measures = [c for c in agg.columns if c not in factors and c != column]
+    observed = [r[0] for r in agg.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
+    if not observed:
+        return agg.limit(0)
+    wide = agg.groupBy(*factors).pivot(column, observed).agg(F.first(F.struct(*measures)).alias("s"))
+    cells = [F.struct(F.lit(v).alias("k"), F.col(f"`{v}`").alias("s")) for v in observed]
+    long = wide.select(*factors, F.explode(F.array(*cells)).alias("t"))
+    dtypes = dict(agg.dtypes)
+    out = []
+    for m in measures:
+        fill = F.lit(fills[m]).cast(dtypes[m]) if m in fills else F.lit(None).cast(dtypes[m])
+        out.append(F.when(F.col("t.s").isNull(), fill).otherwise(F.col(f"t.s.{m}")).alias(m))
+    return long.select(*factors, F.col("t.k").alias(column), *out)
