@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 def participants_per_round(investments: DataFrame, round_key: str = "funding_round_uuid") -> DataFrame:
     """Distinct participants of each round with the round's participant-row count.
 
-    Returns ``round_key, investor_uuid, investor_name, n`` where ``n`` counts
+    Returns ``round_key, investor_uuid, investor_name, investor_key, n`` where ``n`` counts
     every investment row of the round, repeats included. Identified investors
     appear once per distinct (uuid, name); a row with a NULL investor is never
-    merged with another, so each such row (and each repeat of it) stays.
+    merged with another, so each such row (and each repeat of it) stays and
+    gets the key ``NULL:<round>:<k>`` (k numbered by investment UUID).
 
     Investments are shuffled once, by round: the per-investor grouping and the
     per-round count both reuse that partitioning.
@@ -24,7 +25,11 @@ def participants_per_round(investments: DataFrame, round_key: str = "funding_rou
     g = inv.groupBy(round_key, "investor_uuid", "investor_name", anon.alias("_anon")).agg(F.count(F.lit(1)).alias("_c"))
     g = g.withColumn("n", F.sum("_c").over(Window.partitionBy(round_key)))
     copies = F.when(F.col("investor_uuid").isNull(), F.col("_c")).otherwise(F.lit(1))
-    return g.withColumn("_rep", F.explode(F.sequence(F.lit(1), copies.cast("int")))).drop("_anon", "_c", "_rep")
+    g = g.withColumn("_rep", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+    # Anonymous participants get a deterministic key, numbered within the round.
+    k = F.row_number().over(Window.partitionBy(round_key, F.col("investor_uuid").isNull()).orderBy("_anon", "_rep"))
+    key = F.coalesce(F.col("investor_uuid"), F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), k.cast("string")))
+    return g.withColumn("investor_key", key).drop("_anon", "_c", "_rep")
 
 
 def split_among(deals: DataFrame, participants: DataFrame, deal_key: str, part_key: str, amount: str) -> DataFrame:
