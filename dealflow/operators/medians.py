@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,51 @@ def impute_hierarchical(
     for i, m in enumerate(meds, 1):
         lvl_expr = lvl_expr.when(F.col(m).isNotNull(), F.lit(i))
     return df.withColumn(out, est).withColumn(level_col, lvl_expr.cast("int")).drop(*meds)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy: int = 100_000) -> list[float | None]:
+    """Exact interpolated quantiles of one column without gathering it in one place.
+
+    A mergeable quantile sketch (``percentile_approx``, rank error at most
+    n / ``accuracy``) brackets the wanted ranks; the values inside the bracket
+    (about 2n / accuracy distinct values) are ranked exactly, and the values
+    below it are only counted. If a bracket misses its rank it is widened and
+    retried. Only a handful of scalars reach the driver.
+    """
+    v = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = v.count()
+    if n == 0:
+        return [None for _ in probs]
+    out: list[float | None] = []
+    for p in probs:
+        pos = p * (n - 1)  # 0-based interpolation position
+        lo_rank, hi_rank = int(pos // 1), min(int(-(-pos // 1)), n - 1)
+        frac = pos - lo_rank
+        slack = n // accuracy + 2
+        while True:
+            q_lo = max(0.0, (lo_rank - slack) / n)
+            q_hi = min(1.0, (hi_rank + slack + 1) / n)
+            b = v.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy).alias("b")).first()["b"]
+            lo = b[0] if q_lo > 0 else None
+            hi = b[1] if q_hi < 1 else None
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("v") >= lo)
+            if hi is not None:
+                cond = cond & (F.col("v") <= hi)
+            below = 0 if lo is None else v.where(F.col("v") < lo).count()
+            cands = v.where(cond)
+            m = cands.count()
+            if below <= lo_rank and hi_rank < below + m:
+                # Rank distinct values (ties collapse, so this stays small) and
+                # read the value whose cumulative count reaches each rank.
+                counts = cands.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+                w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                cum = counts.withColumn("cum", F.sum("c").over(w))
+                picks = []
+                for r in (lo_rank - below + 1, hi_rank - below + 1):
+                    picks.append(cum.where(F.col("cum") >= r).agg(F.min("v")).first()[0])
+                out.append(picks[0] + (picks[1] - picks[0]) * frac)
+                break
+            slack *= 4
+    return out
