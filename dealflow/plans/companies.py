@@ -169,7 +169,11 @@ def linked_ai_companies(spark: SparkSession, root: str, cfg: StudyConfig = DEFAU
     Listed companies are kept on both sides. Written as a tagged union and one
     aggregation by URL rather than a full outer join.
     """
-    t = Tables(spark, root)
+    return linked_frame(Tables(spark, root), cfg)
+
+
+def linked_frame(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """URLs found by either vendor's keyword selection, flagged 1 or NULL per vendor."""
     prim = (
         primary_candidates(t, cfg)
         .where(F.col("total_funding_usd").isNotNull() & keyword_match("full_text", cfg.keywords))
@@ -210,7 +214,7 @@ FROM p FULL OUTER JOIN (SELECT DISTINCT cb_url FROM s) s ON s.cb_url = p.cb_url
 
 def vendor_only_companies(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """URLs found by exactly one vendor's keyword selection."""
-    linked = linked_ai_companies(spark, root, cfg)
+    linked = linked_frame(Tables(spark, root), cfg)
     return linked.where(F.col("in_primary").isNull() | F.col("in_secondary").isNull()).select(
         "cb_url", F.when(F.col("in_primary") == 1, F.lit("primary")).otherwise(F.lit("secondary")).alias("vendor")
     )
