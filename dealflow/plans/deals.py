@@ -356,11 +356,17 @@ def merger_years(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return m.join(comp, m["target_org_id"] == comp["organization_id"], "inner").select("company_id", "merger_year")
 
 
-def keep_before_last_merger(rows: DataFrame, years: DataFrame, year_col: str = "disb_year") -> DataFrame:
-    """Keep a row unless its company merged in or after that year and never later."""
+def keep_before_last_merger(rows: DataFrame, years: DataFrame, year_col: str = "disb_year", flag: str | None = None) -> DataFrame:
+    """Keep a row unless its company merged in or after that year and never later.
+
+    With ``flag`` every row is kept and the named boolean column says whether
+    the rule keeps it.
+    """
     last = years.groupBy("company_id").agg(F.max("merger_year").alias("_last"))
     out = rows.join(last, "company_id", "left")
-    return out.where(F.col("_last").isNull() | (F.col("_last") > F.col(year_col))).drop("_last")
+    keep = F.col("_last").isNull() | F.coalesce(F.col("_last") > F.col(year_col), F.lit(False))
+    out = out.withColumn(flag, keep) if flag else out.where(keep)
+    return out.drop("_last")
 
 
 def secondary_rounds_before_last_merger(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -181,12 +181,17 @@ def impute_deals(vc: DataFrame, ma: DataFrame, cfg: StudyConfig = DEFAULT) -> tu
     return vc_i, ma_i
 
 
-def cut_after_first_acquisition(vc: DataFrame, ma: DataFrame) -> DataFrame:
-    """Keep rounds dated up to the year of the target's first acquisition (that year included)."""
+def cut_after_first_acquisition(vc: DataFrame, ma: DataFrame, flag: str | None = None) -> DataFrame:
+    """Keep rounds dated up to the year of the target's first acquisition (that year included).
+
+    With ``flag`` every row is kept and the named boolean column says
+    whether the rule keeps it.
+    """
     first = first_event_year(ma, "target_uuid", "year", "_first_ma").withColumnRenamed("target_uuid", "_fm_uuid")
     out = vc.join(first, vc["target_uuid"] == first["_fm_uuid"], "left")
-    keep = F.col("_first_ma").isNull() | (F.col("year") <= F.col("_first_ma"))
-    return out.where(keep).drop("_fm_uuid", "_first_ma")
+    keep = F.col("_first_ma").isNull() | F.coalesce(F.col("year") <= F.col("_first_ma"), F.lit(False))
+    out = out.withColumn(flag, keep) if flag else out.where(keep)
+    return out.drop("_fm_uuid", "_first_ma")
 
 
 def assemble_ledger(vc: DataFrame, ma: DataFrame, universe: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
