@@ -129,22 +129,21 @@ def difference_bucket(diff: str | Column, tolerance: float = 0.5) -> Column:
     )
 
 
-def _normalize_series(s: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        n = " ".join(unicodedata.normalize("NFKC", v).casefold().split())
-        return n or None
-
-    return s.map(one)
-
-
-_normalize_udf = F.pandas_udf(_normalize_series, StringType())
-
-
 def normalize_name(c: str | Column) -> Column:
     """NFKC-normalised, case-folded name with white space collapsed.
 
-    Empty results become NULL so that they never match.
+    Empty results become NULL so that they never match. The vectorised UDF
+    is built inside this call so that executors receive it by value and need
+    no copy of this package.
     """
-    return _normalize_udf(col(c))
+
+    def normalize(s: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None or (isinstance(v, float) and v != v):
+                return None
+            n = " ".join(unicodedata.normalize("NFKC", v).casefold().split())
+            return n or None
+
+        return s.map(one)
+
+    return F.pandas_udf(normalize, StringType())(col(c))
