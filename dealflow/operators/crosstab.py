@@ -33,8 +33,13 @@ def crosstab(
     measure: str,
     column: str = "year",
     value_name: str = "value",
+    observed: Sequence | None = None,
 ) -> DataFrame:
-    """Long-form dense crosstab: ``factors..., column, value``."""
+    """Long-form dense crosstab: ``factors..., column, value``.
+
+    ``observed`` may pass the column values present among the rows with all
+    keys non-NULL (see ``observed_values``), saving a small job per table.
+    """
     if how not in STATISTICS:
         raise ValueError(f"unknown statistic {how!r}; expected one of {STATISTICS}")
     factors = list(factors)
@@ -45,7 +50,9 @@ def crosstab(
     if how == "count":
         base = base.distinct()
 
-    observed = [r[0] for r in base.select(column).distinct().orderBy(column).collect()]
+    if observed is None:
+        observed = [r[0] for r in base.select(column).distinct().orderBy(column).collect()]
+    observed = sorted(observed)
     if not observed:
         schema_cols = [F.col(f) for f in factors] + [F.col(column)]
         value = F.lit(None).cast("bigint" if how == "count" else "double")
@@ -91,6 +98,21 @@ def crosstab(
     return out
 
 
+def observed_values(df: DataFrame, factor_sets: Sequence[Sequence[str]], column: str = "year") -> list[list]:
+    """For each factor set, the column values seen on rows whose factors and column are all non-NULL.
+
+    One aggregation for all sets; each result is a short list (calendar years).
+    """
+    aggs = []
+    for i, fs in enumerate(factor_sets):
+        cond = F.col(column).isNotNull()
+        for f in fs:
+            cond = cond & F.col(f).isNotNull()
+        aggs.append(F.collect_set(F.when(cond, F.col(column))).alias(f"s{i}"))
+    row = df.agg(*aggs).first()
+    return [sorted(row[f"s{i}"]) for i in range(len(factor_sets))]
+
+
 def to_wide(long: DataFrame, factors: Sequence[str], column: str = "year", value: str = "value") -> DataFrame:
     """The report view: one row per factor tuple, one column per column value."""
     values = [r[0] for r in long.select(column).distinct().orderBy(column).collect()]

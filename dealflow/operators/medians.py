@@ -29,6 +29,35 @@ def distinct_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def medians_by_level(df: DataFrame, levels: Sequence[Sequence[str]], value: str) -> list[DataFrame]:
+    """Distinct-amount medians for every stratum level in one pass.
+
+    A grouping-sets aggregation deduplicates (stratum, amount) for all levels
+    with one shuffle, and a second aggregation takes the medians; each level's
+    table is then a filter on the grouping id. Strata with a NULL key are left
+    out.
+    """
+    keys: list[str] = []
+    for lvl in levels:
+        for k in lvl:
+            if k not in keys:
+                keys.append(k)
+    cols = keys + [value]
+    base = df.select(*cols).where(F.col(value).isNotNull())
+    sets = [list(lvl) + [value] for lvl in levels]
+    d = base.groupingSets(sets, *cols).agg(F.grouping_id().alias("_gid"))
+    meds = d.groupBy("_gid", *keys).agg(F.median(value).alias("median"), F.count(F.lit(1)).alias("distinct_amounts"))
+    out = []
+    m = len(cols)
+    for lvl in levels:
+        gid = sum(1 << (m - 1 - j) for j, c in enumerate(cols) if c not in lvl and c != value)
+        cond = F.col("_gid") == gid
+        for k in lvl:
+            cond = cond & F.col(k).isNotNull()
+        out.append(meds.where(cond).select(*lvl, "distinct_amounts", "median"))
+    return out
+
+
 def impute_hierarchical(
     df: DataFrame,
     value: str,
@@ -45,15 +74,17 @@ def impute_hierarchical(
     rows being imputed. Imputed values never feed a later level. ``out`` is
     the value itself when present, else the first available median; ``level``
     is 0 for a present value, the 1-based level used, or NULL with no median.
-    NULL keys never match a stratum.
+    NULL keys never match a stratum. The median tables hold one row per
+    stratum, so the joins are broadcast when they are small.
     """
     source = df if source is None else source
     source_value = source_value or value
+    src = source.select(*{k for lvl in levels for k in lvl}, F.col(source_value).alias("_amount"))
+    tables = medians_by_level(src, levels, "_amount")
     meds = []
-    for i, lvl in enumerate(levels, 1):
+    for i, (lvl, m) in enumerate(zip(levels, tables), 1):
         lvl = list(lvl)
-        m = distinct_median(source, lvl, source_value).select(*lvl, F.col("median").alias(f"_med{i}"))
-        df = df.join(m, lvl, "left")
+        df = df.join(m.select(*lvl, F.col("median").alias(f"_med{i}")), lvl, "left")
         meds.append(f"_med{i}")
     est = F.coalesce(F.col(value), *[F.col(m) for m in meds])
     lvl_expr = F.when(F.col(value).isNotNull(), F.lit(0))
