@@ -2,10 +2,11 @@
 
 A stratum's median is taken over its *distinct* disclosed amounts, so
 1, 1, 1, 4, 10, 20 gives 7. Amounts are deduplicated per stratum first (a
-shuffle on (stratum, amount) that map-side combines repeated amounts), so the
-median aggregate only sees each distinct amount once; Spark's exact
-percentile keeps a value-to-count map per group that is partially merged on
-each executor before the final merge.
+shuffle on (stratum, amount) that map-side combines repeated amounts). The
+median itself never gathers a stratum in one task: a mergeable quantile
+sketch brackets the middle ranks and only the values inside the bracket are
+ranked, so a stratum holding a third of all rounds costs no more than any
+other.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.session import cut_lineage
+
 
 def distinct_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per stratum with all keys non-NULL: number of distinct amounts and their median."""
@@ -22,11 +25,75 @@ def distinct_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     d = df.select(*keys, value).where(F.col(value).isNotNull())
     for k in keys:
         d = d.where(F.col(k).isNotNull())
-    d = d.distinct()
-    return d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("distinct_amounts"),
-        F.median(value).alias("median"),
+    return grouped_median(d.distinct(), keys, value)
+
+
+def _join_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` treating NULL keys as equal (grouping sets leave NULLs in unused keys)."""
+    b2 = b.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+    cond = [a[k].eqNullSafe(b2[f"_j_{k}"]) for k in keys]
+    return a.join(b2, cond, "inner").drop(*[f"_j_{k}" for k in keys])
+
+
+# Largest group (distinct values) whose exact median may be merged in one task.
+MAX_VALUES_PER_TASK = 2_000_000
+
+
+def grouped_median(
+    d: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000, max_in_task: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
+    """Exact interpolated median of ``value`` per group, without gathering a large group in one task.
+
+    When no group holds more than ``max_in_task`` values (checked on the
+    materialised input), Spark's exact percentile does the work in one
+    shuffle. Otherwise a mergeable quantile sketch per group (partially aggregated on every
+    executor, rank error at most n / ``accuracy``) brackets the middle ranks.
+    Values below the bracket are only counted; the few inside it (about
+    8n / ``accuracy``) are ranked to find the exact middle values. A group whose
+    bracket misses the middle (not expected from the sketch's guarantee) is
+    ranked in full. Returns ``keys..., distinct_amounts, median``; ``d`` holds
+    one row per (group, value) for a median of distinct values.
+    """
+    keys = list(keys)
+    delta = 3.0 / accuracy
+    # The deduplicated (group, value) set is read more than once; it is
+    # materialised once (it is no larger than the distinct amounts).
+    d = cut_lineage(d)
+    largest = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= max_in_task:
+        # Every group is small enough for Spark's exact percentile, whose final
+        # merge keeps one group's values in a task.
+        return d.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_amounts"), F.median(value).alias("median"))
+    stats = d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_b"),
+    )
+    stats = stats.select(
+        *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+        ((F.col("_n") + 1) / 2).cast("long").alias("_k1"), (F.col("_n") / 2 + 1).cast("long").alias("_k2"),
+    )
+    j = _join_keys(d, stats, keys)
+    counts = j.groupBy(*keys).agg(
+        F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
+        F.count(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), 1)).alias("_inside"),
+    )
+    st = _join_keys(stats, counts, keys).withColumn(
+        "_ok", (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_inside"))
     )
+    w = Window.partitionBy(*keys).orderBy(value)
+    # Groups whose bracket holds the middle: rank only the bracket.
+    inside = _join_keys(d, st.where("_ok"), keys).where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    inside = inside.withColumn("_r", F.row_number().over(w) + F.col("_below"))
+    # Other groups (if any): rank every value.
+    rest = _join_keys(d, st.where(~F.col("_ok")), keys).withColumn("_r", F.row_number().over(w))
+    ranked = inside.unionByName(rest.select(*inside.columns))
+    mid = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
+    return mid.groupBy(*keys).agg(
+        F.first("_n").alias("distinct_amounts"),
+        F.avg(value).alias("_m2"),
+        F.count(F.lit(1)).alias("_c"),
+        F.min(value).alias("_m1"),
+    ).select(*keys, "distinct_amounts", F.when(F.col("_c") == 1, F.col("_m1")).otherwise(F.col("_m2")).alias("median"))
 
 
 def medians_by_level(df: DataFrame, levels: Sequence[Sequence[str]], value: str) -> list[DataFrame]:
@@ -46,7 +113,7 @@ def medians_by_level(df: DataFrame, levels: Sequence[Sequence[str]], value: str)
     base = df.select(*cols).where(F.col(value).isNotNull())
     sets = [list(lvl) + [value] for lvl in levels]
     d = base.groupingSets(sets, *cols).agg(F.grouping_id().alias("_gid"))
-    meds = d.groupBy("_gid", *keys).agg(F.median(value).alias("median"), F.count(F.lit(1)).alias("distinct_amounts"))
+    meds = grouped_median(d, ["_gid", *keys], value)
     out = []
     m = len(cols)
     for lvl in levels:

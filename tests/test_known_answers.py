@@ -118,3 +118,20 @@ def test_exact_quantiles_match_numpy(spark):
     got = exact_quantiles(df, "x", [0.5, 0.25, 0.9], accuracy=100)
     want = [float(np.quantile(vals, q)) for q in (0.5, 0.25, 0.9)]
     assert got == pytest.approx(want)
+
+
+def test_bracketed_group_median_matches_brute_force(spark):
+    import numpy as np
+
+    from dealflow.operators.medians import grouped_median
+
+    rng = np.random.default_rng(11)
+    rows = [("hot", float(v)) for v in set(rng.integers(0, 100_000, 30_000).tolist())]
+    rows += [("small", float(v)) for v in (1, 4, 10, 20)] + [("one", 5.0)] + [(None, 2.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.distinct_amounts, r.median) for r in grouped_median(df, ["g"], "v", accuracy=1000, max_in_task=0).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g]
+        want[g] = (len(vals), float(np.median(vals)))
+    assert got == want
