@@ -82,10 +82,6 @@ def full_description(short: str | Column, long: str | Column) -> Column:
     return F.concat(col(short), F.lit(" "), col(long))
 
 
-def year_of(c: str | Column) -> Column:
-    return F.year(col(c))
-
-
 def composite_key(*cols: str | Column, sep: str = "|") -> Column:
     """A delimited text key; NULL when any part is NULL."""
     parts: list[Column] = []
@@ -96,19 +92,6 @@ def composite_key(*cols: str | Column, sep: str = "|") -> Column:
     return F.concat(*parts)
 
 
-def keyword_hits(text: str | Column, keywords: Iterable[str] = config.AI_KEYWORDS) -> Column:
-    """Number of distinct keywords that occur in the text, ignoring case.
-
-    Lower-casing is Unicode-aware. A NULL text yields NULL.
-    """
-    t = F.lower(col(text))
-    hits = [F.when(F.instr(t, kw.lower()) > 0, 1).otherwise(0) for kw in keywords]
-    total = hits[0]
-    for h in hits[1:]:
-        total = total + h
-    return F.when(t.isNull(), F.lit(None).cast("int")).otherwise(total)
-
-
 def keyword_match(text: str | Column, keywords: Iterable[str] = config.AI_KEYWORDS) -> Column:
     """True when the text contains any keyword, ignoring case; NULL text is NULL."""
     t = F.lower(col(text))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT, StudyConfig
-from dealflow.functions.columns import full_description, keyword_hits, keyword_match, normalize_name
+from dealflow.functions.columns import full_description, keyword_match, normalize_name
 from dealflow.operators.linking import exclude_listed, resolve_urls
 from dealflow.sources.tables import Tables
 

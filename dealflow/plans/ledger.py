@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.config import DEFAULT, StudyConfig
-from dealflow.functions.columns import composite_key, is_china, recode, region_of, to_millions
+from dealflow.functions.columns import composite_key, is_china, prefer, recode, region_of, to_millions
 from dealflow.operators.linking import crosswalk_urls_by_company, first_event_year, investor_dimension, restrict_to
 from dealflow.operators.medians import impute_hierarchical
 from dealflow.plans.companies import company_universe_frame
@@ -137,9 +137,9 @@ def clean_deals(df: DataFrame, cfg: StudyConfig = DEFAULT, per_round_flag: bool
     ref = recode("country_ref", cfg.secondary_recode)
     out = (
         df.withColumn("country_ref", ref)
-        .withColumn("target_country", F.coalesce(F.col("country_ref"), F.col("target_country")))
-        .withColumn("investor_name", F.coalesce(F.col("parent_name"), F.col("investor_name")))
-        .withColumn("investor_country", F.coalesce(F.col("parent_country"), F.col("investor_country")))
+        .withColumn("target_country", prefer("country_ref", "target_country"))
+        .withColumn("investor_name", prefer("parent_name", "investor_name"))
+        .withColumn("investor_country", prefer("parent_country", "investor_country"))
         .withColumn("_china", is_china("investor_country"))
     )
     if per_round_flag:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealflow.operators.graph import connected_components, follow_parents
-from dealflow.operators.masking import domain_values, id_dictionary
+from dealflow.operators.masking import id_dictionary
 from dealflow.sources.csv import read_csv, write_csv
 from dealflow.sources.snapshots import read_snapshot, write_snapshot
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from dealflow.functions.columns import difference_bucket, region_of
 from dealflow.operators.crosstab import crosstab
