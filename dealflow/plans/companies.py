@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.functions.columns import full_description, keyword_match, normalize_name
+from dealflow.operators.frames import union_keys
 from dealflow.operators.linking import exclude_listed, resolve_urls
 from dealflow.sources.tables import Tables
 
@@ -230,8 +231,8 @@ FROM l WHERE in_primary IS NULL OR in_secondary IS NULL
 def company_universe_frame(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distinct (url, application_code) pairs of both selections; the ledger's company set."""
     prim = primary_ai_rows(t, cfg).select(F.col("cb_url").alias("url"), "application_code")
-    sec = secondary_ai_rows(t, cfg).select("url", "application_code")
-    return prim.unionByName(sec).where(F.col("url").isNotNull()).distinct()
+    sec = secondary_ai_rows(t, cfg).where(F.col("url").isNotNull())
+    return union_keys([prim, sec], ["url", "application_code"]).where(F.col("url").isNotNull())
 
 
 def company_universe(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

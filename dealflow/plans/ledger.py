@@ -30,6 +30,7 @@ from dealflow import config
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.functions.columns import composite_key, is_china, prefer, recode, region_of, to_millions
 from dealflow.operators.linking import crosswalk_urls_by_company, first_event_year, investor_dimension, restrict_to
+from dealflow.operators.frames import year_window
 from dealflow.operators.medians import impute_hierarchical
 from dealflow.plans.companies import company_universe_frame
 from dealflow.plans.deals import primary_acquisitions, split_primary_rounds
@@ -205,7 +206,7 @@ def assemble_ledger(vc: DataFrame, ma: DataFrame, universe: DataFrame, cfg: Stud
     codes = universe.select(F.col("url").alias("_u_url"), "application_code").distinct()
     out = both.join(codes, both["target_url"] == codes["_u_url"], "left").drop("_u_url")
     lo, hi = cfg.ledger_years
-    return out.where(F.col("year").between(lo, hi)).select(*LEDGER_COLUMNS)
+    return year_window(out, "year", lo, hi).select(*LEDGER_COLUMNS)
 
 
 def ledger_frame(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:

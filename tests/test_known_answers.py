@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.functions.columns import difference_bucket, region_of
 from dealflow.operators.crosstab import crosstab
@@ -134,3 +135,16 @@ def test_bracketed_group_median_matches_brute_force(spark):
         vals = [v for k, v in rows if k == g]
         want[g] = (len(vals), float(np.median(vals)))
     assert got == want
+
+
+def test_frame_operators(spark):
+    from dealflow.operators.frames import conform, dedupe, only_in, union_keys, year_window
+
+    a = spark.createDataFrame([("x", 2014), ("y", 2015), ("y", 2015), (None, 2016), ("z", None)], "k string, year int")
+    b = spark.createDataFrame([("y",), (None,)], "k string")
+    assert sorted(r.k for r in only_in(a, b, "k").collect()) == ["x", "z"]
+    assert dedupe(a).count() == 4
+    assert sorted(r.year for r in year_window(a, "year", 2015, 2016).collect()) == [2015, 2015, 2016]
+    assert union_keys([a, b.withColumn("year", F.lit(2015))], ["k"]).count() == 4
+    c = conform(a, {"key": "k", "missing": "nope"}, keep=["year"])
+    assert c.columns == ["year", "key", "missing"] and c.where("missing IS NOT NULL").count() == 0
