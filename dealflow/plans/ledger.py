@@ -225,3 +225,142 @@ def build_deal_ledger(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT
 def persisted_ledger(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The ledger materialised in the shared checkpoint folder, for jobs that read it many times."""
     return cut_lineage(ledger_frame(Tables(spark, root), cfg))
+
+
+def _ledger_sql() -> str:
+    from dealflow.plans.companies import PRIMARY_AI_COMPANIES_SQL, SECONDARY_AI_COMPANIES_SQL
+    from dealflow.plans.deals import EQUITY_SQL_LIST
+
+    region = (
+        "CASE WHEN {c} = 'USA' THEN 'USA' WHEN {c} IN ('CHN', 'HKG') THEN 'China' "
+        "WHEN {c} IS NULL{u} THEN 'Unknown' ELSE 'ROW' END"
+    )
+    recode = "CASE {c} WHEN 'CH' THEN 'CHN' WHEN 'US' THEN 'USA' WHEN 'HK' THEN 'HKG' ELSE {c} END"
+
+    def med(name, base, keys):
+        nn = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        k = ", ".join(keys)
+        return (f"{name} AS (SELECT {k}, median(amount) AS m FROM (SELECT DISTINCT {k}, amount FROM {base} "
+                f"WHERE amount IS NOT NULL AND {nn}) GROUP BY ALL)")
+
+    def on(name, keys, alias="b"):
+        return " AND ".join(f"{name}.{k} = {alias}.{k}" for k in keys)
+
+    vc_levels = [["year", "tc", "stage"], ["year", "tc"], ["year", "stage"], ["tc", "stage"], ["year"]]
+    ma_levels = [["year", "tc"], ["year"]]
+    return f"""
+WITH listed AS (SELECT DISTINCT org_uuid FROM ipos WHERE org_uuid IS NOT NULL),
+eq AS (SELECT DISTINCT * FROM funding_rounds WHERE investment_type IN ({EQUITY_SQL_LIST})
+       AND (org_uuid IS NULL OR org_uuid NOT IN (SELECT org_uuid FROM listed))),
+n AS (SELECT funding_round_uuid, count(*) AS n FROM investments GROUP BY 1),
+p AS (
+  SELECT DISTINCT funding_round_uuid, investor_uuid, investor_name, investor_uuid AS ikey FROM investments
+  WHERE investor_uuid IS NOT NULL
+  UNION ALL
+  SELECT funding_round_uuid, investor_uuid, investor_name,
+         'NULL:' || funding_round_uuid || ':' || CAST(row_number() OVER (PARTITION BY funding_round_uuid ORDER BY uuid) AS VARCHAR)
+  FROM investments WHERE investor_uuid IS NULL
+),
+links AS (
+  SELECT x.crunchbase_id AS url, x.company_id, c.nation AS country_ref
+  FROM (SELECT DISTINCT crunchbase_id, company_id FROM id_crosswalk WHERE company_id IS NOT NULL AND crunchbase_id IS NOT NULL) x
+  LEFT JOIN ref_companies c ON c.company_id = x.company_id
+),
+dim AS (
+  SELECT o.uuid, o.country_code AS own_country, o.region AS own_province, par.name AS parent_name,
+         par.country_code AS parent_country
+  FROM organizations o LEFT JOIN organizations par ON par.uuid = o.parent_uuid
+),
+vc0 AS (
+  SELECT DISTINCT CAST(year(r.announced_on) AS INTEGER) AS year, 'VC' AS deal_kind, r.uuid AS deal_id,
+         r.investment_type AS stage, r.org_uuid AS target_uuid, r.org_name AS target_name, r.country_code AS tc0,
+         p.ikey AS investor_uuid, p.investor_name AS name0, r.raised_amount_usd / 1e6 AS round_total,
+         r.raised_amount_usd / 1e6 / coalesce(n.n, 1) AS disclosed_value, coalesce(n.n, 1) AS inv_count,
+         r.post_money_valuation_usd / 1e6 AS target_valuation, t.cb_url AS target_url, t.region AS target_province,
+         l.company_id, l.country_ref, d.parent_name, d.parent_country, d.own_country AS ic0,
+         d.own_province AS investor_province
+  FROM eq r LEFT JOIN p ON p.funding_round_uuid = r.uuid LEFT JOIN n ON n.funding_round_uuid = r.uuid
+  LEFT JOIN organizations t ON t.uuid = r.org_uuid LEFT JOIN links l ON l.url = t.cb_url
+  LEFT JOIN dim d ON d.uuid = p.investor_uuid
+),
+vc1 AS (
+  SELECT *, coalesce({recode.format(c='country_ref')}, tc0) AS tc, coalesce(parent_name, name0) AS investor_name,
+         coalesce(parent_country, ic0) AS investor_country FROM vc0
+),
+vc AS (
+  SELECT *, max(CASE WHEN investor_country IN ('CHN', 'HKG') THEN 1 ELSE 0 END) OVER (PARTITION BY deal_id) AS china_inv,
+         round_total AS amount FROM vc1
+),
+{", ".join(med(f"v{i}", "vc", lvl) for i, lvl in enumerate(vc_levels, 1))},
+vci AS (
+  SELECT b.*, coalesce(b.disclosed_value,
+         coalesce({", ".join(f"v{i}.m" for i in range(1, 6))}) / b.inv_count) AS estimated_value
+  FROM vc b {" ".join(f"LEFT JOIN v{i} ON {on(f'v{i}', lvl)}" for i, lvl in enumerate(vc_levels, 1))}
+),
+a AS (
+  SELECT DISTINCT * FROM acquisitions WHERE year(acquired_on) >= 2013
+    AND (acquiree_uuid IS NULL OR acquiree_uuid NOT IN (SELECT org_uuid FROM listed))
+),
+ma0 AS (
+  SELECT DISTINCT CAST(year(a.acquired_on) AS INTEGER) AS year, 'MA' AS deal_kind,
+         coalesce(a.acquiree_uuid || '|' || CAST(year(a.acquired_on) AS VARCHAR), a.uuid) AS deal_id,
+         CAST(NULL AS VARCHAR) AS stage, a.acquiree_uuid AS target_uuid, a.acquiree_name AS target_name,
+         a.acquiree_country_code AS tc0, a.acquirer_uuid AS investor_uuid, a.acquirer_name AS name0,
+         a.price_usd / 1e6 AS disclosed_value, a.price_usd / 1e6 AS target_valuation,
+         coalesce(t.cb_url, b.cb_url) AS target_url, a.acquiree_region AS target_province, l.company_id, l.country_ref,
+         d.parent_name, d.parent_country, a.acquirer_country_code AS ic0, a.acquirer_region AS investor_province,
+         a.uuid AS acq
+  FROM a LEFT JOIN organizations t ON t.uuid = a.acquiree_uuid LEFT JOIN organizations b ON b.uuid = a.acquirer_uuid
+  LEFT JOIN links l ON l.url = coalesce(t.cb_url, b.cb_url) LEFT JOIN dim d ON d.uuid = a.acquirer_uuid
+),
+ma AS (
+  SELECT *, coalesce({recode.format(c='country_ref')}, tc0) AS tc, coalesce(parent_name, name0) AS investor_name,
+         coalesce(parent_country, ic0) AS investor_country,
+         CASE WHEN coalesce(parent_country, ic0) IN ('CHN', 'HKG') THEN 1 ELSE 0 END AS china_inv,
+         disclosed_value AS amount
+  FROM ma0
+),
+{", ".join(med(f"m{i}", "ma", lvl) for i, lvl in enumerate(ma_levels, 1))},
+mai AS (
+  SELECT b.*, coalesce(b.disclosed_value, m1.m, m2.m) AS estimated_value
+  FROM ma b {" ".join(f"LEFT JOIN m{i} ON {on(f'm{i}', lvl)}" for i, lvl in enumerate(ma_levels, 1))}
+),
+first_ma AS (SELECT target_uuid, min(year) AS fy FROM ma WHERE target_uuid IS NOT NULL GROUP BY 1),
+vcc AS (
+  SELECT v.* FROM vci v LEFT JOIN first_ma f ON f.target_uuid = v.target_uuid
+  WHERE f.fy IS NULL OR v.year <= f.fy
+),
+pai AS ({PRIMARY_AI_COMPANIES_SQL}),
+sai AS ({SECONDARY_AI_COMPANIES_SQL}),
+org_codes AS (
+  SELECT DISTINCT o.cb_url, ap.application_code FROM organizations o
+  JOIN applications ap ON ap.cb_uuid = o.uuid WHERE o.cb_url IS NOT NULL AND ap.application_code IS NOT NULL
+),
+universe AS (
+  SELECT DISTINCT url, application_code FROM (
+    SELECT cb_url AS url, application_code FROM pai
+    UNION ALL
+    SELECT s.crunchbase_id, oc.application_code FROM sai s LEFT JOIN org_codes oc ON oc.cb_url = s.crunchbase_id
+  ) WHERE url IS NOT NULL
+),
+both_kinds AS (
+  SELECT year, deal_kind, deal_id, stage, target_url, target_uuid, target_name, tc, target_province, investor_uuid,
+         investor_name, investor_country, investor_province, china_inv, disclosed_value, estimated_value,
+         target_valuation FROM vcc
+  UNION ALL
+  SELECT year, deal_kind, deal_id, stage, target_url, target_uuid, target_name, tc, target_province, investor_uuid,
+         investor_name, investor_country, investor_province, china_inv, disclosed_value, estimated_value,
+         target_valuation FROM mai
+)
+SELECT k.year, k.deal_kind, k.deal_id, k.stage, k.target_url, k.target_uuid, k.target_name, k.tc AS target_country,
+       k.target_province, k.investor_uuid, k.investor_name, k.investor_country, k.investor_province,
+       {region.format(c='k.tc', u='')} AS target_region,
+       {region.format(c='k.investor_country', u=" OR k.investor_country = 'UN'")} AS investor_region,
+       CAST(k.china_inv AS INTEGER) AS china_inv, k.disclosed_value, k.estimated_value, k.target_valuation,
+       u.application_code
+FROM both_kinds k JOIN universe u ON u.url = k.target_url
+WHERE k.year BETWEEN 2015 AND 2019
+"""
+
+
+BUILD_DEAL_LEDGER_SQL = _ledger_sql()
