@@ -248,3 +248,25 @@ def test_models_beat_baselines(spark, sf001):
     assert m["held_out_accuracy"] >= m["held_out_baseline"]
     _, r, _ = train_round_size_model(t)
     assert r["held_out_mae_log10"] <= r["held_out_baseline_mae_log10"] + 1e-12
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from dealflow.plans.ledger import build_deal_ledger
+    from dealflow.plans.reports import main_crosstab_reports
+
+    def snapshot():
+        led = sorted(map(repr, build_deal_ledger(spark, sf0001).collect()))
+        rep = sorted((r.report, r.target_region, r.deal_kind, r.china_inv, r.year, None if r.value is None else round(r.value, 9))
+                     for r in main_crosstab_reports(spark, sf0001).collect())
+        return led, rep
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one[0] == many[0]
+    assert one[1] == many[1]
