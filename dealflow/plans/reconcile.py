@@ -11,6 +11,10 @@
 
 Secondary acquisitions carry their company ID and URL, and secondary rows get
 regions from their recoded nations, so both vendors appear in every report.
+``as_reference=True`` reproduces the source study's figures instead: its
+overlap holds no primary acquisitions, its secondary rows have no regions and
+its secondary acquisitions no company ID, and its "which vendor is higher"
+counts compare the primary total with the presence flag of the secondary one.
 """
 
 from __future__ import annotations
@@ -40,11 +44,12 @@ def _select(df: DataFrame, cols=OVERLAP_COLUMNS) -> DataFrame:
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols])
 
 
-def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
     """Both vendors' deals from the extract year for the secondary AI companies, deduplicated."""
     ref_ai = secondary_selection(t, cfg)
     vc, ma = clean_primary_deals_frame(t, cfg)
-    prim = vc.unionByName(ma, allowMissingColumns=True).where(F.col("year") >= cfg.extract_from_year)
+    prim = vc if as_reference else vc.unionByName(ma, allowMissingColumns=True)
+    prim = prim.where(F.col("year") >= cfg.extract_from_year)
     prim = restrict_to(prim, ref_ai, "target_url", "url").withColumn("source", F.lit("primary"))
     prim = prim.withColumn("organization_id", F.lit(None).cast("bigint"))
 
@@ -85,22 +90,28 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
         "year",
         F.col("master_deal_no").cast("string").alias("deal_id"),
         F.col("_m_url").alias("target_url"),
-        F.col("_m_cid").alias("company_id"),
+        (F.lit(None).cast("bigint") if as_reference else F.col("_m_cid")).alias("company_id"),
         "organization_id",
         F.col("_m_name").alias("target_name"),
         recode("nation", cfg.secondary_recode).alias("target_country"),
         F.col("value_musd").alias("disclosed_value"),
         F.col("value_musd").alias("round_total"),
     )
-    sec = stack([sec_vc, sec_ma]).withColumn("target_region", region_of("target_country")).withColumn(
-        "investor_region", region_of("investor_country", config.INVESTOR_UNKNOWN_CODES)
-    )
+    sec = stack([sec_vc, sec_ma])
+    if as_reference:
+        sec = sec.withColumn("target_region", F.lit(None).cast("string")).withColumn(
+            "investor_region", F.lit(None).cast("string")
+        )
+    else:
+        sec = sec.withColumn("target_region", region_of("target_country")).withColumn(
+            "investor_region", region_of("investor_country", config.INVESTOR_UNKNOWN_CODES)
+        )
     return _select(prim).unionByName(_select(sec)).distinct()
 
 
-def overlap_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def overlap_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
     """Both vendors' deals from 2013 for the secondary vendor's AI companies, tagged by source."""
-    return overlap_deals_frame(Tables(spark, root), cfg)
+    return overlap_deals_frame(Tables(spark, root), cfg, as_reference)
 
 
 def overlap_reports_frame(overlap: DataFrame) -> DataFrame:
@@ -120,9 +131,9 @@ def overlap_reports_frame(overlap: DataFrame) -> DataFrame:
     return stack(frames)
 
 
-def overlap_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def overlap_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
     """Value, distinct companies and distinct deals by target region, source vendor and year."""
-    return overlap_reports_frame(overlap_deals_frame(Tables(spark, root), cfg))
+    return overlap_reports_frame(overlap_deals_frame(Tables(spark, root), cfg, as_reference))
 
 
 # ---------------------------------------------------------- company-year totals
@@ -191,12 +202,15 @@ FROM j WHERE primary_total_musd > 0 OR secondary_total_musd > 0
 """
 
 
-def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
     """Matched and unmatched company-years, company counts, differences, buckets and the higher vendor."""
     spark = joint.sparkSession
     p = F.col("primary_total_musd").isNotNull()
     s = F.col("secondary_total_musd").isNotNull()
     big = F.abs(F.col("difference_musd")) > cfg.reconcile_tolerance_musd
+    # The source study compared the primary total with the secondary total's
+    # presence flag (1 or 0); the intent is the secondary total itself.
+    other = s.cast("double") if as_reference else F.coalesce(F.col("secondary_total_musd"), F.lit(0.0))
     agg = joint.agg(
         F.count(F.when(p & s, 1)).alias("matched_company_years"),
         F.count(F.when(p & ~s, 1)).alias("primary_only_company_years"),
@@ -209,10 +223,10 @@ def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT) -
         F.count(F.when(F.col("bucket") == "zero", 1)).alias("bucket_zero"),
         F.count(F.when(F.col("bucket") == "small", 1)).alias("bucket_small"),
         F.count(F.when(F.col("bucket") == "large", 1)).alias("bucket_large"),
-        F.count(F.when(p & s & big & (F.col("primary_total_musd") > F.col("secondary_total_musd")), 1)).alias(
+        F.count(F.when(p & s & big & (F.coalesce(F.col("primary_total_musd"), F.lit(0.0)) > other), 1)).alias(
             "primary_higher"
         ),
-        F.count(F.when(p & s & big & (F.col("primary_total_musd") < F.col("secondary_total_musd")), 1)).alias(
+        F.count(F.when(p & s & big & (F.coalesce(F.col("primary_total_musd"), F.lit(0.0)) < other), 1)).alias(
             "secondary_higher"
         ),
     )
@@ -222,6 +236,8 @@ def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT) -
     return agg.select(F.explode(F.array(*cells)).alias("t")).select("t.metric", "t.value")
 
 
-def reconciliation_summary(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def reconciliation_summary(
+    spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, as_reference: bool = False
+) -> DataFrame:
     """Matched and unmatched company-years, company counts, mean and median difference and buckets."""
-    return reconciliation_summary_frame(company_year_comparison_frame(Tables(spark, root), cfg), cfg)
+    return reconciliation_summary_frame(company_year_comparison_frame(Tables(spark, root), cfg), cfg, as_reference)

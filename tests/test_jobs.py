@@ -270,3 +270,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one[0] == many[0]
     assert one[1] == many[1]
+
+
+def test_overlap_reports_show_both_vendors_unless_reproducing(spark, sf001):
+    from dealflow.plans.reconcile import overlap_deals, overlap_reports
+
+    fixed = {r.source for r in overlap_reports(spark, sf001).collect()}
+    as_before = {r.source for r in overlap_reports(spark, sf001, as_reference=True).collect()}
+    assert fixed == {"primary", "secondary"}
+    assert as_before == {"primary"}
+    deals = overlap_deals(spark, sf001, as_reference=True)
+    assert deals.where((F.col("source") == "primary") & (F.col("deal_kind") == "MA")).count() == 0
