@@ -11,10 +11,11 @@
 
 Secondary acquisitions carry their company ID and URL, and secondary rows get
 regions from their recoded nations, so both vendors appear in every report.
-``as_reference=True`` reproduces the source study's figures instead: its
-overlap holds no primary acquisitions, its secondary rows have no regions and
-its secondary acquisitions no company ID, and its "which vendor is higher"
-counts compare the primary total with the presence flag of the secondary one.
+``legacy=True`` reproduces the figures of the study's first published
+method: the overlap holds no primary acquisitions, secondary rows have no
+regions and secondary acquisitions no company ID, and the "which vendor is
+higher" counts compare the primary total with the presence flag of the
+secondary one.
 """
 
 from __future__ import annotations
@@ -44,11 +45,11 @@ def _select(df: DataFrame, cols=OVERLAP_COLUMNS) -> DataFrame:
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols])
 
 
-def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
+def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """Both vendors' deals from the extract year for the secondary AI companies, deduplicated."""
     ref_ai = secondary_selection(t, cfg)
     vc, ma = clean_primary_deals_frame(t, cfg)
-    prim = vc if as_reference else vc.unionByName(ma, allowMissingColumns=True)
+    prim = vc if legacy else vc.unionByName(ma, allowMissingColumns=True)
     prim = prim.where(F.col("year") >= cfg.extract_from_year)
     prim = restrict_to(prim, ref_ai, "target_url", "url").withColumn("source", F.lit("primary"))
     prim = prim.withColumn("organization_id", F.lit(None).cast("bigint"))
@@ -90,7 +91,7 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, as_reference: boo
         "year",
         F.col("master_deal_no").cast("string").alias("deal_id"),
         F.col("_m_url").alias("target_url"),
-        (F.lit(None).cast("bigint") if as_reference else F.col("_m_cid")).alias("company_id"),
+        (F.lit(None).cast("bigint") if legacy else F.col("_m_cid")).alias("company_id"),
         "organization_id",
         F.col("_m_name").alias("target_name"),
         recode("nation", cfg.secondary_recode).alias("target_country"),
@@ -98,7 +99,7 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, as_reference: boo
         F.col("value_musd").alias("round_total"),
     )
     sec = stack([sec_vc, sec_ma])
-    if as_reference:
+    if legacy:
         sec = sec.withColumn("target_region", F.lit(None).cast("string")).withColumn(
             "investor_region", F.lit(None).cast("string")
         )
@@ -109,9 +110,9 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, as_reference: boo
     return _select(prim).unionByName(_select(sec)).distinct()
 
 
-def overlap_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
+def overlap_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """Both vendors' deals from 2013 for the secondary vendor's AI companies, tagged by source."""
-    return overlap_deals_frame(Tables(spark, root), cfg, as_reference)
+    return overlap_deals_frame(Tables(spark, root), cfg, legacy)
 
 
 def overlap_reports_frame(overlap: DataFrame) -> DataFrame:
@@ -131,9 +132,9 @@ def overlap_reports_frame(overlap: DataFrame) -> DataFrame:
     return stack(frames)
 
 
-def overlap_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
+def overlap_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """Value, distinct companies and distinct deals by target region, source vendor and year."""
-    return overlap_reports_frame(overlap_deals_frame(Tables(spark, root), cfg, as_reference))
+    return overlap_reports_frame(overlap_deals_frame(Tables(spark, root), cfg, legacy))
 
 
 # ---------------------------------------------------------- company-year totals
@@ -202,15 +203,15 @@ FROM j WHERE primary_total_musd > 0 OR secondary_total_musd > 0
 """
 
 
-def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT, as_reference: bool = False) -> DataFrame:
+def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """Matched and unmatched company-years, company counts, differences, buckets and the higher vendor."""
     spark = joint.sparkSession
     p = F.col("primary_total_musd").isNotNull()
     s = F.col("secondary_total_musd").isNotNull()
     big = F.abs(F.col("difference_musd")) > cfg.reconcile_tolerance_musd
-    # The source study compared the primary total with the secondary total's
-    # presence flag (1 or 0); the intent is the secondary total itself.
-    other = s.cast("double") if as_reference else F.coalesce(F.col("secondary_total_musd"), F.lit(0.0))
+    # The first published method compared the primary total with the secondary
+    # total's presence flag (1 or 0); the intent is the secondary total itself.
+    other = s.cast("double") if legacy else F.coalesce(F.col("secondary_total_musd"), F.lit(0.0))
     agg = joint.agg(
         F.count(F.when(p & s, 1)).alias("matched_company_years"),
         F.count(F.when(p & ~s, 1)).alias("primary_only_company_years"),
@@ -237,7 +238,7 @@ def reconciliation_summary_frame(joint: DataFrame, cfg: StudyConfig = DEFAULT, a
 
 
 def reconciliation_summary(
-    spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, as_reference: bool = False
+    spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, legacy: bool = False
 ) -> DataFrame:
     """Matched and unmatched company-years, company counts, mean and median difference and buckets."""
-    return reconciliation_summary_frame(company_year_comparison_frame(Tables(spark, root), cfg), cfg, as_reference)
+    return reconciliation_summary_frame(company_year_comparison_frame(Tables(spark, root), cfg), cfg, legacy)

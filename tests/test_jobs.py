@@ -276,8 +276,8 @@ def test_overlap_reports_show_both_vendors_unless_reproducing(spark, sf001):
     from dealflow.plans.reconcile import overlap_deals, overlap_reports
 
     fixed = {r.source for r in overlap_reports(spark, sf001).collect()}
-    as_before = {r.source for r in overlap_reports(spark, sf001, as_reference=True).collect()}
+    as_before = {r.source for r in overlap_reports(spark, sf001, legacy=True).collect()}
     assert fixed == {"primary", "secondary"}
     assert as_before == {"primary"}
-    deals = overlap_deals(spark, sf001, as_reference=True)
+    deals = overlap_deals(spark, sf001, legacy=True)
     assert deals.where((F.col("source") == "primary") & (F.col("deal_kind") == "MA")).count() == 0
