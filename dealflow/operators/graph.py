@@ -125,6 +125,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     if nodes is not None:
         verts = verts.unionByName(nodes.select("node"))
     labels = cut_lineage(verts.distinct().withColumn("label", F.col("node")))
+    converged = False
     for _ in range(max_rounds):
         la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
@@ -141,5 +142,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         changed = new.join(old, new["node"] == old["_o"]).where(F.col("label") != F.col("_ol")).limit(1).count()
         labels = new
         if changed == 0:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
     return labels.select("node", F.col("label").alias("cluster"))

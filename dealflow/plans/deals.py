@@ -20,7 +20,7 @@ from dealflow import config
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.functions.columns import is_china, recode, region_of, to_millions
 from dealflow.operators.linking import exclude_listed, first_event_year, investor_dimension, roll_up_parent
-from dealflow.operators.shares import participants_per_round, placeholder_keys, split_among
+from dealflow.operators.shares import participants_per_round, placeholder_keys, split_among, split_repeated_total
 from dealflow.sources.tables import Tables
 
 EQUITY_SQL_LIST = ", ".join(f"'{t}'" for t in config.EQUITY_ROUND_TYPES)
@@ -154,10 +154,10 @@ def secondary_rounds(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
     keys = ["company_id", "disb_year", "deal_no", "round_num", "round_total"]
     cols = ["company_id", "disb_year", "deal_no", "round_num", "firm_id", "firm_name", "firm_nation", "round_total"]
     rrf = t.ref_round_firms.where(F.col("disb_year") >= cfg.extract_from_year).select(*cols)
-    k = rrf.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
-    rows = rrf.distinct()
-    out = rows.join(k, [rows[c].eqNullSafe(k[c]) for c in keys], "left").select(rows["*"], k["_k"])
-    out = out.withColumn("investment_value_musd", F.col("round_total") / F.lit(1000.0) / F.col("_k")).drop("_k")
+    # Count the rows repeating each total (repeats included), then drop exact
+    # repeats: the deduplication reuses the window's partitioning.
+    out = split_repeated_total(rrf, keys, "round_total", "_share").distinct()
+    out = out.withColumn("investment_value_musd", F.col("_share") / F.lit(1000.0)).drop("_share")
     comp = t.ref_companies.where(F.col("pubstatus").isNotNull() & (F.col("pubstatus") != "P")).select(
         F.col("company_id").alias("_c_id"), "company_name", F.col("nation").alias("target_nation"),
         F.col("organization_id"),
