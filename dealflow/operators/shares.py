@@ -8,6 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def ordered_positions(
+    df: DataFrame, group: Sequence[str], order: str, out: str = "position", prefix: int = 3
+) -> DataFrame:
+    """1-based position of each row within its group, ordered by the text column ``order``.
+
+    No group is sorted in one task: rows are bucketed by the leading
+    ``prefix`` characters of ``order`` (which preserves the order), each
+    (group, bucket) is ranked on its own, and a bucket's offset is the running
+    size of the group's earlier buckets. Ties (equal rows) are numbered in
+    any order.
+    """
+    group = list(group)
+    b = F.substring(F.col(order), 1, prefix)
+    keyed = df.withColumn("_bucket", b)
+    sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    ranked = keyed.join(offsets, group + ["_bucket"], "inner")
+    rank = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(order))
+    return ranked.withColumn(out, (F.col("_offset") + rank).cast("long")).drop("_bucket", "_offset")
+
+
 def participants_per_round(investments: DataFrame, round_key: str = "funding_round_uuid") -> DataFrame:
     """Distinct participants of each round with the round's participant-row count.
 
@@ -17,19 +39,24 @@ def participants_per_round(investments: DataFrame, round_key: str = "funding_rou
     merged with another, so each such row (and each repeat of it) stays and
     gets the key ``NULL:<round>:<k>`` (k numbered by investment UUID).
 
-    Investments are shuffled once, by round: the per-investor grouping and the
-    per-round count both reuse that partitioning.
+    Counts and distinct investors are partial aggregations, and anonymous
+    rows are numbered by ``ordered_positions``, so a round holding a large
+    share of all investments is never gathered in one task.
     """
-    inv = investments.select(round_key, "uuid", "investor_uuid", "investor_name").repartition(round_key)
-    anon = F.when(F.col("investor_uuid").isNull(), F.col("uuid"))
-    g = inv.groupBy(round_key, "investor_uuid", "investor_name", anon.alias("_anon")).agg(F.count(F.lit(1)).alias("_c"))
-    g = g.withColumn("n", F.sum("_c").over(Window.partitionBy(round_key)))
-    copies = F.when(F.col("investor_uuid").isNull(), F.col("_c")).otherwise(F.lit(1))
-    g = g.withColumn("_rep", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-    # Anonymous participants get a deterministic key, numbered within the round.
-    k = F.row_number().over(Window.partitionBy(round_key, F.col("investor_uuid").isNull()).orderBy("_anon", "_rep"))
-    key = F.coalesce(F.col("investor_uuid"), F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), k.cast("string")))
-    return g.withColumn("investor_key", key).drop("_anon", "_c", "_rep")
+    inv = investments.select(round_key, "uuid", "investor_uuid", "investor_name")
+    n = inv.groupBy(round_key).agg(F.count(F.lit(1)).alias("n"))
+    named = (
+        inv.where(F.col("investor_uuid").isNotNull())
+        .select(round_key, "investor_uuid", "investor_name")
+        .distinct()
+        .withColumn("investor_key", F.col("investor_uuid"))
+    )
+    anon = ordered_positions(inv.where(F.col("investor_uuid").isNull()), [round_key], "uuid", "_k")
+    anon = anon.select(
+        round_key, "investor_uuid", "investor_name",
+        F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), F.col("_k").cast("string")).alias("investor_key"),
+    )
+    return named.unionByName(anon).join(n, round_key, "inner")
 
 
 def split_among(deals: DataFrame, participants: DataFrame, deal_key: str, part_key: str, amount: str) -> DataFrame:
@@ -54,15 +81,10 @@ def placeholder_keys(investments: DataFrame, round_key: str = "funding_round_uui
     named = rows.where(F.col("investor_uuid").isNotNull()).select(
         F.col("uuid").alias("investment_uuid"), round_key, F.col("investor_uuid").alias("investor_key")
     )
-    w = Window.partitionBy(round_key).orderBy("uuid")
-    anon = (
-        rows.where(F.col("investor_uuid").isNull())
-        .withColumn("_k", F.row_number().over(w))
-        .select(
-            F.col("uuid").alias("investment_uuid"),
-            round_key,
-            F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), F.col("_k").cast("string")).alias("investor_key"),
-        )
+    anon = ordered_positions(rows.where(F.col("investor_uuid").isNull()), [round_key], "uuid", "_k").select(
+        F.col("uuid").alias("investment_uuid"),
+        round_key,
+        F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), F.col("_k").cast("string")).alias("investor_key"),
     )
     return named.unionByName(anon)
 
@@ -71,11 +93,22 @@ def split_repeated_total(df: DataFrame, keys: Sequence[str], amount: str, out: s
     """Divide a total repeated on every detail row by the rows that repeat it.
 
     ``keys`` identify the total; every input row counts, repeats included.
+    The count is a partial aggregation joined back on the keys (NULL keys
+    match), so a large group is never gathered in one task.
     """
-    w = Window.partitionBy(*keys)
-    return df.withColumn(out, F.col(amount) / F.count(F.lit(1)).over(w))
+    keys = list(keys)
+    k = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    k = k.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "_rows")
+    cond = [df[c].eqNullSafe(k[f"_k_{c}"]) for c in keys]
+    joined = df.join(k, cond, "inner")
+    return joined.withColumn(out, F.col(amount) / F.col("_rows")).drop("_rows", *[f"_k_{c}" for c in keys])
 
 
 def propagate_flag(df: DataFrame, flag: str, key: str, out: str | None = None) -> DataFrame:
-    """Mark every row of a group with the group's maximum flag."""
-    return df.withColumn(out or flag, F.max(flag).over(Window.partitionBy(key)))
+    """Mark every row of a group with the group's maximum flag (aggregated, then joined back)."""
+    out = out or flag
+    g = df.groupBy(F.col(key).alias("_pf_key")).agg(F.max(flag).alias("_pf"))
+    joined = df.join(g, df[key].eqNullSafe(g["_pf_key"]), "left").drop("_pf_key")
+    if out in df.columns:
+        joined = joined.drop(out)
+    return joined.withColumnRenamed("_pf", out)

@@ -154,8 +154,7 @@ def secondary_rounds(t: Tables, cfg: StudyConfig = DEFAULT) -> DataFrame:
     keys = ["company_id", "disb_year", "deal_no", "round_num", "round_total"]
     cols = ["company_id", "disb_year", "deal_no", "round_num", "firm_id", "firm_name", "firm_nation", "round_total"]
     rrf = t.ref_round_firms.where(F.col("disb_year") >= cfg.extract_from_year).select(*cols)
-    # Count the rows repeating each total (repeats included), then drop exact
-    # repeats: the deduplication reuses the window's partitioning.
+    # Count the rows repeating each total (repeats included), then drop exact repeats.
     out = split_repeated_total(rrf, keys, "round_total", "_share").distinct()
     out = out.withColumn("investment_value_musd", F.col("_share") / F.lit(1000.0)).drop("_share")
     comp = t.ref_companies.where(F.col("pubstatus").isNotNull() & (F.col("pubstatus") != "P")).select(

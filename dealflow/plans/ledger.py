@@ -23,7 +23,7 @@ computed from the restricted population.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow import config
@@ -32,6 +32,7 @@ from dealflow.functions.columns import composite_key, is_china, prefer, recode,
 from dealflow.operators.linking import crosswalk_urls_by_company, first_event_year, investor_dimension, restrict_to
 from dealflow.operators.frames import year_window
 from dealflow.operators.medians import impute_hierarchical
+from dealflow.operators.shares import propagate_flag
 from dealflow.plans.companies import company_universe_frame
 from dealflow.plans.deals import primary_acquisitions, split_primary_rounds
 from dealflow.session import cut_lineage
@@ -145,7 +146,7 @@ def clean_deals(df: DataFrame, cfg: StudyConfig = DEFAULT, per_round_flag: bool
     )
     if per_round_flag:
         # Every row of a round carries the round's flag.
-        out = out.withColumn("china_inv", F.max("_china").over(Window.partitionBy("deal_id")).cast("int"))
+        out = propagate_flag(out, "_china", "deal_id", "china_inv").withColumn("china_inv", F.col("china_inv").cast("int"))
     else:
         out = out.withColumn("china_inv", F.col("_china").cast("int"))
     return out.drop("_china").withColumn("target_region", region_of("target_country")).withColumn(

@@ -148,3 +148,20 @@ def test_frame_operators(spark):
     assert union_keys([a, b.withColumn("year", F.lit(2015))], ["k"]).count() == 4
     c = conform(a, {"key": "k", "missing": "nope"}, keep=["year"])
     assert c.columns == ["year", "key", "missing"] and c.where("missing IS NOT NULL").count() == 0
+
+
+def test_ordered_positions_on_a_hot_group(spark):
+    import uuid as _uuid
+
+    from dealflow.operators.shares import ordered_positions
+
+    # Made-up keys: one group holds most rows, and some keys share long prefixes.
+    keys = [str(_uuid.UUID(int=i * 7919 + 13)) for i in range(3000)] + ["aaa1", "aaa2", "aa", "b"]
+    rows = [("hot", k) for k in keys] + [("cold", k) for k in keys[:5]] + [("hot", keys[0])]
+    df = spark.createDataFrame(rows, "g string, k string")
+    got = sorted((r.g, r.k, r.position) for r in ordered_positions(df, ["g"], "k", prefix=2).collect())
+    want = []
+    for g in ("cold", "hot"):
+        ks = sorted(k for gg, k in rows if gg == g)
+        want += [(g, k, i + 1) for i, k in enumerate(ks)]
+    assert got == sorted(want)
