@@ -36,7 +36,7 @@ from dealflow.operators.shares import propagate_flag
 from dealflow.plans.companies import company_universe_frame
 from dealflow.plans.deals import primary_acquisitions, split_primary_rounds
 from dealflow.session import cut_lineage
-from dealflow.sources.tables import Tables
+from dealflow.sources.tables import Tables, table_path
 
 LEDGER_COLUMNS = (
     "year", "deal_kind", "deal_id", "stage", "target_url", "target_uuid", "target_name", "target_country",
@@ -223,9 +223,41 @@ def build_deal_ledger(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT
     return ledger_frame(Tables(spark, root), cfg)
 
 
+LEDGER_INPUTS = (
+    "funding_rounds", "investments", "acquisitions", "organizations", "organization_descriptions", "ipos",
+    "applications", "ref_companies", "id_crosswalk",
+)
+
+# Materialised ledgers of this process, keyed by session, folder, settings and input fingerprint.
+_MATERIALISED: dict = {}
+
+
+def input_fingerprint(spark: SparkSession, root: str, names=LEDGER_INPUTS) -> tuple:
+    """A fingerprint of the input files (path, modification time, length), folded on the executors.
+
+    Only file metadata is read; any rewritten, added or removed file changes it.
+    """
+    paths = [table_path(root, n) for n in names]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h"),
+    ).first()
+    return (row["n"], row["h"])
+
+
 def persisted_ledger(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """The ledger materialised in the shared checkpoint folder, for jobs that read it many times."""
-    return cut_lineage(ledger_frame(Tables(spark, root), cfg))
+    """The ledger materialised in the shared checkpoint folder, for jobs that read it many times.
+
+    Within one session, later calls over unchanged input files reuse the
+    materialised ledger instead of building it again.
+    """
+    key = (id(spark), root, repr(cfg), input_fingerprint(spark, root))
+    found = _MATERIALISED.get(key)
+    if found is None:
+        found = cut_lineage(ledger_frame(Tables(spark, root), cfg))
+        _MATERIALISED[key] = found
+    return found
 
 
 def _ledger_sql() -> str:

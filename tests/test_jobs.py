@@ -281,3 +281,21 @@ def test_overlap_reports_show_both_vendors_unless_reproducing(spark, sf001):
     assert as_before == {"primary"}
     deals = overlap_deals(spark, sf001, legacy=True)
     assert deals.where((F.col("source") == "primary") & (F.col("deal_kind") == "MA")).count() == 0
+
+
+def test_shared_ledger_follows_input_changes(spark, sf0001, scratch):
+    from dealflow.plans.ledger import LEDGER_INPUTS, persisted_ledger
+
+    folder = f"{scratch}/tables"
+    for name in LEDGER_INPUTS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    first = persisted_ledger(spark, folder)
+    assert persisted_ledger(spark, folder) is first
+    rounds = spark.read.parquet(f"{folder}/funding_rounds.parquet").where("investment_type <> 'seed'")
+    rounds.write.mode("overwrite").parquet(f"{folder}/funding_rounds.parquet.new")
+    spark.read.parquet(f"{folder}/funding_rounds.parquet.new").write.mode("overwrite").parquet(
+        f"{folder}/funding_rounds.parquet"
+    )
+    second = persisted_ledger(spark, folder)
+    assert second is not first
+    assert second.where("stage = 'seed'").count() == 0
