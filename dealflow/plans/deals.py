@@ -6,9 +6,9 @@
   Chinese participation, placeholder investor keys);
 * the acquisition cut-offs applied to rounds.
 
-Each ``*_query(spark, root)`` reads the raw tables of a table folder and
-returns the extract; the DuckDB SQL beside it states the same result
-independently and is used by the tests.
+Each job taking ``(spark, root)`` reads the raw tables of a table folder and
+returns the extract; the DuckDB statement beside it (``<NAME>_SQL``) states
+the same result independently and is used by the tests.
 """
 
 from __future__ import annotations
