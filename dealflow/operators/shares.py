@@ -37,11 +37,11 @@ def participants_per_round(investments: DataFrame, round_key: str = "funding_rou
     every investment row of the round, repeats included. Identified investors
     appear once per distinct (uuid, name); a row with a NULL investor is never
     merged with another, so each such row (and each repeat of it) stays and
-    gets the key ``NULL:<round>:<k>`` (k numbered by investment UUID).
+    gets the deterministic key ``NULL:<round>:<investment uuid>:<copy>``.
 
-    Counts and distinct investors are partial aggregations, and anonymous
-    rows are numbered by ``ordered_positions``, so a round holding a large
-    share of all investments is never gathered in one task.
+    Every step is a partial aggregation (by round, by round and investor, by
+    round and investment), so a round holding a large share of all
+    investments is never gathered in one task.
     """
     inv = investments.select(round_key, "uuid", "investor_uuid", "investor_name")
     n = inv.groupBy(round_key).agg(F.count(F.lit(1)).alias("n"))
@@ -51,10 +51,16 @@ def participants_per_round(investments: DataFrame, round_key: str = "funding_rou
         .distinct()
         .withColumn("investor_key", F.col("investor_uuid"))
     )
-    anon = ordered_positions(inv.where(F.col("investor_uuid").isNull()), [round_key], "uuid", "_k")
+    anon = (
+        inv.where(F.col("investor_uuid").isNull())
+        .groupBy(round_key, "uuid", "investor_uuid", "investor_name")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    )
     anon = anon.select(
         round_key, "investor_uuid", "investor_name",
-        F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), F.col("_k").cast("string")).alias("investor_key"),
+        F.concat(F.lit("NULL:"), F.col(round_key), F.lit(":"), F.col("uuid"), F.lit(":"), F.col("_copy").cast("string"))
+        .alias("investor_key"),
     )
     return named.unionByName(anon).join(n, round_key, "inner")
 

@@ -291,7 +291,8 @@ p AS (
   WHERE investor_uuid IS NOT NULL
   UNION ALL
   SELECT funding_round_uuid, investor_uuid, investor_name,
-         'NULL:' || funding_round_uuid || ':' || CAST(row_number() OVER (PARTITION BY funding_round_uuid ORDER BY uuid) AS VARCHAR)
+         'NULL:' || funding_round_uuid || ':' || uuid || ':'
+           || CAST(row_number() OVER (PARTITION BY funding_round_uuid, uuid) AS VARCHAR)
   FROM investments WHERE investor_uuid IS NULL
 ),
 links AS (

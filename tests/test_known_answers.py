@@ -102,7 +102,7 @@ def test_split_among_participants(spark):
     shares = sorted((r["round_uuid"], r["share"]) for r in out.collect())
     assert shares == [("a", 30.0), ("a", 30.0), ("b", 30.0), ("b", 30.0), ("b", 30.0), ("c", 90.0)]
     keys = sorted(r["investor_key"] for r in out.where("round_uuid = 'b'").collect())
-    assert keys == ["B", "NULL:b:1", "NULL:b:2"]
+    assert keys == ["B", "NULL:b:i4:1", "NULL:b:i5:1"]
 
 
 def test_difference_buckets(spark):
