@@ -29,7 +29,7 @@ def _jump(state: DataFrame) -> DataFrame:
     return fin.unionByName(moved)
 
 
-def jump_to_terminal(state: DataFrame, max_rounds: int = 64) -> DataFrame:
+def jump_to_terminal(state: DataFrame) -> DataFrame:
     """Pointer doubling until no node finishes in a round.
 
     ``state`` has ``id, anc, dist, done``: a finished node points at its
@@ -38,7 +38,7 @@ def jump_to_terminal(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     state = cut_lineage(state)
     finished = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         state = cut_lineage(_jump(state))
         now = state.where("done").count()
         if now == finished:
@@ -112,38 +112,40 @@ def follow_parents(nodes: DataFrame, id_col: str = "uuid", parent_col: str = "pa
     return chained.unionByName(looped)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def _star(edges: DataFrame) -> DataFrame:
+    """Hang every node and its neighbours on the smallest of them, in two steps that keep the components.
+
+    First the larger neighbours of each node move to its smallest neighbour,
+    then the smaller ones do. Neighbourhoods are reduced to their minimum and
+    joined back, so that no node needs its neighbours in one task.
+    """
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    large = large.distinct()
+    low = large.groupBy("a").agg(F.min("b").alias("low"))
+    small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return small.where("a != b").unionByName(low.select("a", F.col("low").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    ``edges`` has columns ``a, b`` (undirected). Each round proposes the
-    smaller label across every edge and then shortcuts labels through their
-    own labels; it stops when no label changes. Returns ``node, cluster``.
+    ``edges`` has columns ``a, b`` (undirected). The edges are rehung until each
+    component is a star around its smallest node. The number of rounds grows
+    with the logarithm of a component's size, also for long chains. Returns
+    ``node, cluster``.
     """
-    e = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).distinct()
-    e = cut_lineage(e)
-    verts = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node")))
+    edges = edges.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
+    verts = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
     if nodes is not None:
         verts = verts.unionByName(nodes.select("node"))
-    labels = cut_lineage(verts.distinct().withColumn("label", F.col("node")))
-    converged = False
-    for _ in range(max_rounds):
-        la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
-        lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
-        j = e.join(la, "a").join(lb, "b")
-        m = F.least("la", "lb")
-        props = j.select(F.col("a").alias("node"), m.alias("label")).unionByName(j.select(F.col("b").alias("node"), m.alias("label")))
-        new = labels.unionByName(props).groupBy("node").agg(F.min("label").alias("label"))
-        hop = new.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        new = new.join(hop, new["label"] == hop["_n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        new = cut_lineage(new)
-        old = labels.select(F.col("node").alias("_o"), F.col("label").alias("_ol"))
-        changed = new.join(old, new["node"] == old["_o"]).where(F.col("label") != F.col("_ol")).limit(1).count()
-        labels = new
-        if changed == 0:
-            converged = True
+    verts = cut_lineage(verts.distinct())
+    stars, before = cut_lineage(edges.distinct()), None
+    while True:
+        now = stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if now == before:
             break
-    if not converged:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
-    return labels.select("node", F.col("label").alias("cluster"))
+        before, stars = now, cut_lineage(_star(stars))
+    found = stars.select(F.col("a").alias("node"), F.col("b").alias("cluster"))
+    return verts.join(found, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))
