@@ -52,7 +52,7 @@ def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(hash(shared.value), tokens.WordEncoder(shared.value, split=_word_and_marks))
+        encoder = _encoders.setdefault(hash(shared.value), tokens.WordEncoder(shared.value, 400_000, _word_and_marks))
         for whole in batches:
             for at in range(0, whole.num_rows, tokens.TEXTS):
                 batch = whole.slice(at, tokens.TEXTS)

@@ -14,8 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words that a worker remembers between batches; beyond them, words are encoded anew in each batch.
-REMEMBERED = 400_000
 # Texts that are encoded at a time, to bound the memory of a worker.
 TEXTS = 2_000
 
@@ -49,14 +47,15 @@ def encode_words(tokenizer, words: list[str]) -> list[bytes]:
 
 
 class WordEncoder:
-    """Encodes lists of words and remembers what it has seen, up to ``REMEMBERED`` words.
+    """Encodes lists of words and remembers up to ``remember`` of them between batches.
 
-    ``split`` may divide a word further, into parts that are looked up one by one.
+    Words beyond that are encoded anew in each batch. ``split`` may divide a word further, into parts that are looked up one by one.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes] | None = None, split: Callable | None = None):
+    def __init__(self, definition: str, remember: int, split: Callable | None = None):
         self.tokenizer = load(definition)
-        self.known = dict(known or {})
+        self.known: dict[str, bytes] = {}
+        self.remember = remember
         self.split = split or (lambda word: (word,))
 
     def _ids(self, words: list[str]) -> list[bytes]:
@@ -67,7 +66,7 @@ class WordEncoder:
         fresh = dict(zip(new, encode_words(self.tokenizer, new))) if new else {}
         for i, ps in zip(missing, parts):
             found[i] = b"".join([fresh[p] if p in fresh else known[p] for p in ps])
-        room = REMEMBERED - len(known)
+        room = self.remember - len(known)
         if room > 0:
             known.update(list(fresh.items())[:room])
         return found

@@ -93,7 +93,7 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
         definition, table = shared.value
         if hash(definition) not in _encoders:
             _encoders.clear()
-        encoder = _encoders.setdefault(hash(definition), tokens.WordEncoder(definition))
+        encoder = _encoders.setdefault(hash(definition), tokens.WordEncoder(definition, TABLE_WORDS))
         encoder.known = table if len(encoder.known) < len(table) else encoder.known
         pieces = pa.array(piece_table(definition), pa.large_binary())
         for whole in batches:
