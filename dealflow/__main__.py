@@ -12,7 +12,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Build the deal ledger and publish every report.")
     parser.add_argument("--tables", required=True, help="folder with one Parquet table per raw table")
     parser.add_argument("--out", required=True, help="folder to write the ledger, reports and exports to")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one that spark-submit or the cluster sets")
     args = parser.parse_args()
     spark = build_session(args.master)
     full_analysis_run(spark, args.tables, out=args.out).show(truncate=False)

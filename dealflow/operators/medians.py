@@ -35,35 +35,21 @@ def _join_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     return a.join(b2, cond, "inner").drop(*[f"_j_{k}" for k in keys])
 
 
-# Largest group (distinct values) whose exact median may be merged in one task.
-MAX_VALUES_PER_TASK = 2_000_000
+def grouped_median(d: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact interpolated median of ``value`` per group, without gathering a group in one task.
 
-
-def grouped_median(
-    d: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000, max_in_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
-    """Exact interpolated median of ``value`` per group, without gathering a large group in one task.
-
-    When no group holds more than ``max_in_task`` values (checked on the
-    materialised input), Spark's exact percentile does the work in one
-    shuffle. Otherwise a mergeable quantile sketch per group (partially aggregated on every
+    A mergeable quantile sketch per group (partially aggregated on every
     executor, rank error at most n / ``accuracy``) brackets the middle ranks.
     Values below the bracket are only counted; the few inside it (about
-    8n / ``accuracy``) are ranked to find the exact middle values. A group whose
-    bracket misses the middle (not expected from the sketch's guarantee) is
-    ranked in full. Returns ``keys..., distinct_amounts, median``; ``d`` holds
-    one row per (group, value) for a median of distinct values.
+    8n / ``accuracy``) are ranked to find the exact middle values. Returns
+    ``keys..., distinct_amounts, median``; ``d`` holds one row per (group,
+    value) for a median of distinct values.
     """
     keys = list(keys)
     delta = 3.0 / accuracy
     # The deduplicated (group, value) set is read more than once; it is
     # materialised once (it is no larger than the distinct amounts).
     d = cut_lineage(d)
-    largest = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= max_in_task:
-        # Every group is small enough for Spark's exact percentile, whose final
-        # merge keeps one group's values in a task.
-        return d.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_amounts"), F.median(value).alias("median"))
     stats = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_b"),
@@ -77,16 +63,13 @@ def grouped_median(
         F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
         F.count(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), 1)).alias("_inside"),
     )
-    st = _join_keys(stats, counts, keys).withColumn(
-        "_ok", (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_inside"))
-    )
+    # The sketch guarantees that the bracket holds the middle.
+    held = (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_inside"))
+    missed = F.raise_error(F.lit("a quantile sketch missed the median of its group")).cast("long")
+    st = _join_keys(stats, counts, keys).withColumn("_below", F.when(held, F.col("_below")).otherwise(missed))
     w = Window.partitionBy(*keys).orderBy(value)
-    # Groups whose bracket holds the middle: rank only the bracket.
-    inside = _join_keys(d, st.where("_ok"), keys).where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    inside = inside.withColumn("_r", F.row_number().over(w) + F.col("_below"))
-    # Other groups (if any): rank every value.
-    rest = _join_keys(d, st.where(~F.col("_ok")), keys).withColumn("_r", F.row_number().over(w))
-    ranked = inside.unionByName(rest.select(*inside.columns))
+    inside = _join_keys(d, st, keys).where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    ranked = inside.withColumn("_r", F.row_number().over(w) + F.col("_below"))
     mid = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
     return mid.groupBy(*keys).agg(
         F.first("_n").alias("distinct_amounts"),

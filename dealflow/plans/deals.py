@@ -13,6 +13,8 @@ the same result independently and is used by the tests.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from dealflow.operators.linking import exclude_listed, first_event_year, investo
 from dealflow.operators.shares import participants_per_round, placeholder_keys, split_among, split_repeated_total
 from dealflow.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 EQUITY_SQL_LIST = ", ".join(f"'{t}'" for t in config.EQUITY_ROUND_TYPES)
 
 
@@ -456,3 +460,25 @@ SELECT company_id, country,
        WHEN country IS NULL THEN 'Unknown' ELSE 'ROW' END AS region
 FROM c
 """
+
+
+def ledger_round_shares(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Venture rounds of the selected AI companies that enter the study, with one investor's disclosed share.
+
+    A round appears once, whatever its number of investors, links or codes. The
+    number of distinct selected companies is logged.
+    """
+    from dealflow.plans.companies import primary_ai_companies, secondary_ai_companies
+
+    urls = primary_ai_companies(spark, root, cfg).select(F.col("cb_url").alias("url"))
+    urls = urls.unionByName(secondary_ai_companies(spark, root, cfg).select(F.col("crunchbase_id").alias("url")))
+    urls = urls.where("url IS NOT NULL").distinct()
+    log.warning("distinct AI companies selected: %d", urls.count())
+    companies = Tables(spark, root).organizations.select(F.col("uuid").alias("org_uuid"), F.col("cb_url"))
+    companies = companies.join(urls, F.col("cb_url") == F.col("url"), "left_semi")
+    rounds = primary_round_investments(spark, root, cfg).where(F.col("year").between(*cfg.ledger_years))
+    rounds = rounds.select("round_uuid", "org_uuid", "year", "share_musd").distinct()
+    early = rounds_before_first_acquisition(spark, root, cfg).select("round_uuid")
+    return rounds.join(early, "round_uuid", "left_semi").join(companies, "org_uuid").select(
+        "round_uuid", "cb_url", "year", "share_musd"
+    )

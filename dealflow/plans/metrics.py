@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.config import DEFAULT, StudyConfig
-from dealflow.functions.columns import region_of, to_millions
+from dealflow.functions.columns import recode, region_of, to_millions
 from dealflow.operators.crosstab import densify
 from dealflow.plans.deals import (
     EQUITY_SQL_LIST,
@@ -291,7 +291,8 @@ def rounds_known_as_of(
 ) -> DataFrame:
     """The distinct funding rounds the vendor had recorded at or before ``as_of``."""
     t = Tables(spark, root)
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    # From text: a datetime literal would be shifted by the time zones of this machine and the session.
+    cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return t.funding_rounds.where(F.col("created_at").cast("timestamp_ntz") <= cutoff).distinct()
 
 
@@ -330,3 +331,44 @@ def approx_round_size_quantiles(
         "investment_type", "n_disclosed",
         F.col("_q")[0].alias("p25_musd"), F.col("_q")[1].alias("p50_musd"), F.col("_q")[2].alias("p75_musd"),
     )
+
+
+def secondary_place_frequencies(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Rank target countries, target regions and investor regions by their number of secondary venture investments.
+
+    Exact repeats of an investment count once. The country of a public company,
+    or of one of unknown status, counts as unknown.
+    """
+    t = Tables(spark, root)
+    rounds = t.ref_round_firms.where(F.col("disb_year") >= cfg.extract_from_year).distinct()
+    private = t.ref_companies.where("pubstatus != 'P'").select("company_id", recode("nation", cfg.secondary_recode).alias("target"))
+    rows = rounds.join(private, "company_id", "left").withColumn("investor", recode("firm_nation", cfg.secondary_recode))
+    places = F.array(
+        F.struct(F.lit("target_country").alias("place_type"), F.col("target").alias("place")),
+        F.struct(F.lit("target_region").alias("place_type"), region_of("target").alias("place")),
+        F.struct(F.lit("investor_region").alias("place_type"), region_of("investor", config.INVESTOR_UNKNOWN_CODES).alias("place")),
+    )
+    counts = rows.select(F.explode(places).alias("p")).select("p.*").where("place IS NOT NULL")
+    counts = counts.groupBy("place_type", "place").agg(F.count("*").alias("investments"))
+    order = Window.partitionBy("place_type").orderBy(F.desc("investments"), "place")
+    return counts.withColumn("rank", F.row_number().over(order))
+
+
+SECONDARY_PLACE_FREQUENCIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ref_round_firms WHERE disb_year >= 2013),
+i AS (
+  SELECT CASE c.nation WHEN 'CH' THEN 'CHN' WHEN 'US' THEN 'USA' WHEN 'HK' THEN 'HKG' ELSE c.nation END AS target,
+         CASE r.firm_nation WHEN 'CH' THEN 'CHN' WHEN 'US' THEN 'USA' WHEN 'HK' THEN 'HKG' ELSE r.firm_nation END AS investor
+  FROM r LEFT JOIN ref_companies c ON c.company_id = r.company_id AND c.pubstatus <> 'P'
+), p AS (
+  SELECT 'target_country' AS place_type, target AS place FROM i WHERE target IS NOT NULL
+  UNION ALL
+  SELECT 'target_region', CASE WHEN target = 'USA' THEN 'USA' WHEN target IN ('CHN', 'HKG') THEN 'China'
+                               WHEN target IS NULL THEN 'Unknown' ELSE 'ROW' END FROM i
+  UNION ALL
+  SELECT 'investor_region', CASE WHEN investor = 'USA' THEN 'USA' WHEN investor IN ('CHN', 'HKG') THEN 'China'
+                                 WHEN investor IS NULL OR investor = 'UN' THEN 'Unknown' ELSE 'ROW' END FROM i
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY place_type ORDER BY investments DESC, place) AS INTEGER) AS rank
+FROM (SELECT place_type, place, count(*) AS investments FROM p GROUP BY ALL)
+"""

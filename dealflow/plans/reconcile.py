@@ -27,7 +27,7 @@ from dealflow import config
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.functions.columns import composite_key, difference_bucket, recode, region_of
 from dealflow.operators.crosstab import crosstab
-from dealflow.operators.linking import crosswalk_urls_by_company, restrict_to, stack
+from dealflow.operators.linking import restrict_to, stack
 from dealflow.operators.medians import exact_quantiles
 from dealflow.plans.companies import secondary_selection
 from dealflow.plans.deals import EQUITY_SQL_LIST, equity_rounds, secondary_acquisitions, secondary_rounds
@@ -54,12 +54,10 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, legacy: bool = Fa
     prim = restrict_to(prim, ref_ai, "target_url", "url").withColumn("source", F.lit("primary"))
     prim = prim.withColumn("organization_id", F.lit(None).cast("bigint"))
 
-    # Secondary rounds of the selected companies, one row per crosswalk URL.
-    ids = ref_ai.select(F.col("company_id").alias("_sel_cid")).distinct()
+    # Secondary rounds of the selected companies, one row per URL found for them.
+    links = ref_ai.select(F.col("company_id").alias("_sel_cid"), "url").distinct()
     rounds = secondary_rounds(t, cfg)
-    rounds = rounds.join(ids, rounds["company_id"] == ids["_sel_cid"], "left_semi")
-    links = crosswalk_urls_by_company(t.id_crosswalk).select(F.col("company_id").alias("_x_cid"), F.col("url"))
-    rounds = rounds.join(links, rounds["company_id"] == links["_x_cid"], "left").drop("_x_cid")
+    rounds = rounds.join(links, rounds["company_id"] == links["_sel_cid"]).drop("_sel_cid")
     nation = recode("target_nation", cfg.secondary_recode)
     firm_nation = recode("firm_nation", cfg.secondary_recode)
     sec_vc = rounds.select(
@@ -72,6 +70,7 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, legacy: bool = Fa
         "organization_id",
         F.col("company_name").alias("target_name"),
         nation.alias("target_country"),
+        F.col("firm_id").cast("string").alias("investor_key"),
         F.col("firm_name").alias("investor_name"),
         firm_nation.alias("investor_country"),
         F.col("investment_value_musd").alias("disclosed_value"),
@@ -107,7 +106,9 @@ def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, legacy: bool = Fa
         sec = sec.withColumn("target_region", region_of("target_country")).withColumn(
             "investor_region", region_of("investor_country", config.INVESTOR_UNKNOWN_CODES)
         )
-    return _select(prim).unionByName(_select(sec)).distinct()
+    # Two investors of one name and share are told apart by their own keys.
+    prim, keyed = prim.withColumn("investor_key", F.col("investor_uuid")), (*OVERLAP_COLUMNS, "investor_key")
+    return _select(prim, keyed).unionByName(_select(sec, keyed)).distinct().drop("investor_key")
 
 
 def overlap_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:

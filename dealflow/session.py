@@ -50,14 +50,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dealflow") -> SparkSession:
-    """A session with the settings the jobs are tuned for."""
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app: str = "dealflow"
+) -> SparkSession:
+    """A session with the settings the jobs are tuned for.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` sets them, unless they are given.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

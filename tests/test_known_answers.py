@@ -129,7 +129,7 @@ def test_bracketed_group_median_matches_brute_force(spark):
     rows = [("hot", float(v)) for v in set(rng.integers(0, 100_000, 30_000).tolist())]
     rows += [("small", float(v)) for v in (1, 4, 10, 20)] + [("one", 5.0)] + [(None, 2.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.distinct_amounts, r.median) for r in grouped_median(df, ["g"], "v", accuracy=1000, max_in_task=0).collect()}
+    got = {r.g: (r.distinct_amounts, r.median) for r in grouped_median(df, ["g"], "v", accuracy=1000).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g]
@@ -165,3 +165,67 @@ def test_ordered_positions_on_a_hot_group(spark):
         ks = sorted(k for gg, k in rows if gg == g)
         want += [(g, k, i + 1) for i, k in enumerate(ks)]
     assert got == sorted(want)
+
+
+def _ledger(spark, rows):
+    """A ledger made up for a test: one row per (deal, investor, code)."""
+    names = ("target_url string, target_region string, target_country string, deal_kind string, deal_id string, year int, "
+             "china_inv int, application_code int, investor_uuid string, investor_name string, investor_country string, "
+             "disclosed_value double, estimated_value double")
+    return spark.createDataFrame(rows, names)
+
+
+def test_every_report_table_states_its_own_cells(spark):
+    from dealflow.plans import reports
+
+    led = _ledger(spark, [
+        ("u1", "USA", "USA", "VC", "d1", 2015, 1, 3, "i1", "I1", "CHN", 10.0, 10.0),
+        ("u1", "USA", "USA", "VC", "d1", 2015, 1, 3, "i2", "I2", "USA", 10.0, 10.0),
+        ("u2", "USA", "USA", "MA", "d2", 2015, 0, 2, "i3", "I3", "USA", None, 7.0),
+    ])
+    main = {(r.report, r.deal_kind, r.china_inv): r.value for r in reports.main_reports(led).collect()}
+    assert main[("target_total", None, None)] == 20 and main[("target_total_med", None, None)] == 27
+    assert main[("target_total_MA", "MA", None)] == 0 and main[("target_total_MA_med", "MA", None)] == 7
+    assert main[("total_China", None, 1)] == 20 and main[("total_or_China_med", None, 0)] == 7
+    assert main[("total_China_MA", "VC", 1)] == 20 and main[("total_or_China_MA_med", "MA", 0)] == 7
+    assert main[("count_tot", None, None)] == 2 and main[("count_MA", "VC", None)] == 1
+    assert main[("count_or_China", None, 1)] == 1 and main[("count_or_China_MA", "MA", 0)] == 1
+    assert main[("aver_disc", None, None)] == 10 and main[("aver_disc_MA", "VC", None)] == 10
+    app = {(r.report, r.application_code, r.security, r.china_inv): r.value
+           for r in reports.application_reports_frame(led).collect()}
+    assert app[("target_total_app", 3, None, None)] == 20 and app[("target_total_app_med", 2, None, None)] == 7
+    assert app[("target_total_sec", None, 1, None)] == 20 and app[("target_total_sec_med", None, 0, None)] == 7
+    assert app[("count_total_app", 2, None, None)] == 1 and app[("count_total_sec", None, 1, None)] == 1
+    assert app[("target_total_app_China", 3, None, 1)] == 20 and app[("target_total_app_med_China", 2, None, 0)] == 7
+    assert app[("target_total_sec_China", None, 1, 1)] == 20 and app[("target_total_sec_med_China", None, 0, 0)] == 7
+    assert app[("count_total_app_China", 3, None, 1)] == 1 and app[("count_total_China_sec", None, 0, 0)] == 1
+
+
+def test_regions_without_undisclosed_deals_keep_a_null_share(spark):
+    from dealflow.plans import reports
+
+    led = _ledger(spark, [
+        ("u1", "USA", "USA", "VC", "d1", 2015, 0, 3, "i1", "I1", "USA", 10.0, 10.0),
+        ("u2", "ROW", "FRA", "VC", "d2", 2015, 0, 3, "i1", "I1", "USA", None, 5.0),
+    ])
+    share = {r.target_region: r.value for r in reports.deal_size_reports_frame(led).collect()
+             if r.report == "share_of_missing_values"}
+    assert share == {"USA": None, "ROW": 1.0}
+
+
+def test_two_estimates_of_one_deal_count_once(spark):
+    from dealflow.plans import reports
+
+    led = _ledger(spark, [
+        ("u1", "USA", "USA", "VC", "d1", 2015, 0, 3, "i1", "I1", "USA", None, 10.0),
+        ("u1", "ROW", "FRA", "VC", "d1", 2015, 0, 3, "i1", "I1", "USA", None, 4.0),
+    ])
+    assert reports.company_year_ledger_totals_frame(led).first().estimated_musd == 4.0
+
+
+def test_components_of_a_long_chain(spark):
+    from dealflow.operators.graph import connected_components
+
+    chain = spark.range(2000).selectExpr("(id * 7919) % 2003 AS a", "((id + 1) * 7919) % 2003 AS b")
+    got = connected_components(chain).collect()
+    assert len(got) == 2001 and {r.cluster for r in got} == {0}
