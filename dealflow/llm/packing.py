@@ -28,6 +28,8 @@ from dealflow.sources.tables import read_table
 
 SEQUENCE = 2048
 END = 0
+# Words whose ids a worker keeps; about 150 MB.
+REMEMBERED = 900_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 _encoders: dict[int, tokens.WordEncoder] = {}
@@ -52,7 +54,7 @@ def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(hash(shared.value), tokens.WordEncoder(shared.value, 400_000, _word_and_marks))
+        encoder = _encoders.setdefault(hash(shared.value), tokens.WordEncoder(shared.value, REMEMBERED, _word_and_marks))
         for whole in batches:
             for at in range(0, whole.num_rows, tokens.TEXTS):
                 batch = whole.slice(at, tokens.TEXTS)
