@@ -89,29 +89,22 @@ def remove_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     later = found.join(shared, "digest").filter("doc_id != keeper")
     marks = later.groupBy("doc_id").agg(F.collect_list("digest").alias("_elsewhere"))
 
-    @F.pandas_udf("array<struct<start: int, end: int>>")
-    def cuts(texts: pd.Series, elsewhere: pd.Series) -> pd.Series:
-        out = []
+    @F.pandas_udf("text string, removed array<struct<start: int, end: int>>")
+    def cut(texts: pd.Series, elsewhere: pd.Series) -> pd.DataFrame:
+        left, removed = [], []
         for text, known in zip(texts, elsewhere):
             spans = repeated_spans(text, set(known) if known is not None else set(), run_words) if text else []
-            out.append([{"start": a, "end": b} for a, b in spans])
-        return pd.Series(out, dtype=object)
-
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, cut in zip(texts, spans):
             parts, at = [], 0
-            for s in cut if cut is not None else ():
-                parts.append(text[at : s["start"]])
-                at = s["end"]
-            out.append("".join([*parts, text[at:]]) if parts else text)
-        return pd.Series(out, dtype=object)
+            for start, end in spans:
+                parts.append(text[at:start])
+                at = end
+            left.append("".join([*parts, text[at:]]) if spans else text)
+            removed.append([{"start": a, "end": b} for a, b in spans])
+        return pd.DataFrame({"text": pd.Series(left, dtype=object), "removed": pd.Series(removed, dtype=object)})
 
     columns = [c for c in docs.columns if c not in ("text", "removed")]
     joined = docs.select(*columns, "text").join(marks, "doc_id", "left")
-    cut = joined.withColumn("removed", cuts("text", "_elsewhere"))
-    return cut.withColumn("text", without("text", "removed")).select(*columns, "text", "removed")
+    return joined.withColumn("_cut", cut("text", "_elsewhere")).select(*columns, "_cut.text", "_cut.removed")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
