@@ -128,24 +128,32 @@ def _star(edges: DataFrame) -> DataFrame:
     return small.where("a != b").unionByName(low.select("a", F.col("low").alias("b"))).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every left node has one neighbour, which is no left node itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("left")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("left"))
+    )
+    counts = ends.groupBy("node").agg(F.sum("left").alias("left"), F.min("left").alias("least"))
+    return counts.where("left > 1 OR (left = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``edges`` has columns ``a, b`` (undirected). The edges are rehung until each
     component is a star around its smallest node. The number of rounds grows
-    with the logarithm of a component's size, also for long chains. Returns
-    ``node, cluster``.
+    with the logarithm of a component's size, also for long chains; edges that
+    are such stars from the start need none. Returns ``node, cluster``.
     """
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
-    verts = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
-    if nodes is not None:
-        verts = verts.unionByName(nodes.select("node"))
-    verts = cut_lineage(verts.distinct())
-    stars, before = cut_lineage(edges.distinct()), None
-    while True:
-        now = stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == before:
-            break
-        before, stars = now, cut_lineage(_star(stars))
-    found = stars.select(F.col("a").alias("node"), F.col("b").alias("cluster"))
-    return verts.join(found, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))
+    stars = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _is_star_forest(stars):
+        stars = cut_lineage(_star(stars))
+    centres = stars.select(F.col("b").alias("node")).distinct()
+    found = stars.select(F.col("a").alias("node"), F.col("b").alias("cluster")).unionByName(
+        centres.withColumn("cluster", F.col("node"))
+    )
+    if nodes is None:
+        return found
+    alone = nodes.select("node").distinct().join(found, "node", "left_anti")
+    return found.unionByName(alone.withColumn("cluster", F.col("node")))
