@@ -11,8 +11,8 @@ similarity of 0.75 or more. The join finds every such link:
    pairs of nodes whose bitmaps and sizes leave no room for a similar pair.
    Pairs of documents that survive are compared exactly.
 
-Only links that join components are kept, so a group of near copies costs about
-as many comparisons as it has members.
+Each set is linked to one other of its component only, so a group of near copies
+costs about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -172,10 +172,10 @@ def cells(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 class _Links:
-    """Components over the rows of a block, and the links that made them."""
+    """Components over the rows of a block; the root of each is its first row."""
 
     def __init__(self, n: int):
-        self.up, self.found = list(range(n)), []
+        self.up = list(range(n))
 
     def root(self, i: int) -> int:
         while self.up[i] != i:
@@ -185,9 +185,7 @@ class _Links:
 
     def link(self, i: int, j: int) -> None:
         a, b = self.root(i), self.root(j)
-        if a != b:
-            self.up[max(a, b)] = min(a, b)
-            self.found.append((i, j))
+        self.up[max(a, b)] = min(a, b)
 
 
 def _similar(common: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int):
@@ -255,7 +253,7 @@ def _open_pairs(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> n
 
 
 def link_block(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all similar sets of a block into their components, as pairs of positions."""
+    """For each set of a block, but the first of its component: its position and that of the first."""
     sizes, links = np.array([len(s) for s in sets], np.int64), _Links(len(sets))
     _link_to_leaders(sets, sizes, links)
     # Near copies mostly share their smallest hash; together in a node they keep its bitmap sparse.
@@ -277,11 +275,11 @@ def link_block(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if _similar(common, len(sets[i]), len(sets[j])):
                 links.link(i, j)
-    return links.found
+    return [(i, first) for i in range(len(sets)) if (first := links.root(i)) != i]
 
 
 def links_in_cells(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the documents of ``placed`` (``doc_id``, ``cell``, ``n_shingles``).
+    """Links from documents of ``placed`` (``doc_id``, ``cell``, ``n_shingles``) to the smallest id of their component.
 
     A large cell is dealt into blocks; every two blocks meet in a task of their own.
     """
@@ -300,6 +298,7 @@ def links_in_cells(docs: DataFrame, placed: DataFrame) -> DataFrame:
     dealt = dealt.select("doc_id", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id")
         ids = rows["doc_id"].to_numpy()
         found = link_block([np.frombuffer(s, np.uint64) for s in rows["shingles"]])
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
