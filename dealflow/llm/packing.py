@@ -10,6 +10,7 @@ their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,15 +34,41 @@ REMEMBERED = 900_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 _encoders: dict[int, tokens.WordEncoder] = {}
-_MARKED = re.compile(r"(.*[A-Za-z0-9])([.,]+)", re.DOTALL)
-
-
-def _word_and_marks(word: str) -> tuple[str, ...]:
-    """Cut full stops and commas off a word: the tokenizer never joins them to letters or digits."""
-    if word.isascii():
-        word = word.lower()
-    m = _MARKED.fullmatch(word)
-    return m.groups() if m else (word,)
+# Words that the tokenizer takes as one run of letters in every version of Unicode.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Words that are encoded as one text.
+JOINED = 200
+
+
+def _words(texts: pa.Array) -> pa.Array:
+    """The words of each text; a full stop or comma begins a new one, as the tokenizer never joins it to letters or digits."""
+    apart = pc.replace_substring_regex(pc.fill_null(texts, ""), "([A-Za-z0-9])([.,])", r"\1 \2")
+    return pc.ascii_split_whitespace(apart)
+
+
+@functools.cache
+def _word_ends(tokenizer) -> np.ndarray:
+    """Whether each id of the vocabulary ends a word."""
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
+    return ends
+
+
+def _encode_joined(tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word. Those of letters only are encoded many at a time and parted after the ids that end a word."""
+    plain = [i for i, w in enumerate(words) if _LETTERS.fullmatch(w)]
+    joined = [" ".join([words[i] for i in plain[at : at + JOINED]]) for at in range(0, len(plain), JOINED)]
+    encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+    ids = np.array([i for e in encoded for i in e.ids], "<u4")
+    ends = (4 * (np.flatnonzero(_word_ends(tokenizer)[ids]) + 1)).tolist()
+    data, found = ids.tobytes(), [b""] * len(words)
+    if len(ends) == len(plain):  # else the vocabulary marks no word ends
+        for i, a, b in zip(plain, [0, *ends], ends):
+            found[i] = data[a:b]
+    others = [i for i, w in enumerate(words) if not found[i]]
+    for i, own in zip(others, tokens.encode_words(tokenizer, [words[i] for i in others])):
+        found[i] = own
+    return found
 
 
 def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE) -> DataFrame:
@@ -54,11 +81,11 @@ def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(hash(shared.value), tokens.WordEncoder(shared.value, REMEMBERED, _word_and_marks))
+        encoder = _encoders.setdefault(hash(shared.value), tokens.WordEncoder(shared.value, REMEMBERED, _encode_joined))
         for whole in batches:
             for at in range(0, whole.num_rows, tokens.TEXTS):
                 batch = whole.slice(at, tokens.TEXTS)
-                ids, ends = encoder.encode(pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), "")))
+                ids, ends = encoder.encode(_words(batch.column("text")))
                 rows = []
                 for doc, a, b in zip(batch.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
                     own = np.append(ids[a:b], np.uint32(END)).astype("<u4", copy=False)

@@ -49,26 +49,26 @@ def encode_words(tokenizer, words: list[str]) -> list[bytes]:
 class WordEncoder:
     """Encodes lists of words and remembers up to ``remember`` of them between batches.
 
-    Words beyond that are encoded anew in each batch. ``split`` may divide a word further, into parts that are looked up one by one.
+    Words beyond that are encoded anew in each batch. ``encode_new`` gives the ids of words as ``encode_words`` does.
     """
 
-    def __init__(self, definition: str, remember: int, split: Callable | None = None):
+    def __init__(self, definition: str, remember: int, encode_new: Callable = encode_words):
         self.tokenizer = load(definition)
         self.known: dict[str, bytes] = {}
         self.remember = remember
-        self.split = split or (lambda word: (word,))
+        self.encode_new = encode_new
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        known, found = self.known, [self.known.get(w) for w in words]
+        found = list(map(self.known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        parts = [self.split(words[i]) for i in missing]
-        new = list({p for ps in parts for p in ps if p not in known})
-        fresh = dict(zip(new, encode_words(self.tokenizer, new))) if new else {}
-        for i, ps in zip(missing, parts):
-            found[i] = b"".join([fresh[p] if p in fresh else known[p] for p in ps])
-        room = self.remember - len(known)
-        if room > 0:
-            known.update(list(fresh.items())[:room])
+        if missing:
+            new = [words[i] for i in missing]
+            fresh = self.encode_new(self.tokenizer, new)
+            for i, ids in zip(missing, fresh):
+                found[i] = ids
+            room = self.remember - len(self.known)
+            if room > 0:
+                self.known.update(zip(new[:room], fresh))
         return found
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

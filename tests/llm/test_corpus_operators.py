@@ -62,6 +62,14 @@ def test_sequences_are_gapless_and_hold_every_token(docs, nothing, texts):
     assert packing.pack(packing.token_pieces(nothing, definition("word_bpe_49k.json"))).count() == 0
 
 
+def test_words_encoded_together_keep_their_ids():
+    tokenizer = tokens.load(definition("word_bpe_49k.json"))
+    words = ["Été", "straße", "it's", "12a", "x" * 500, "你好", "\u0130a", "h\u0331", "<|endoftext|>", "...", "\u00a0"]
+    words += [WORDS[i % 48] + WORDS[i % 31] for i in range(500)]
+    assert packing._encode_joined(tokenizer, words) == tokens.encode_words(tokenizer, words)
+    assert packing._encode_joined(tokenizer, ["!!"]) == tokens.encode_words(tokenizer, ["!!"])
+
+
 def test_two_pieces_replace_the_smallest_if_they_fit_better():
     plan = packing.plan_sequences({7: 1, 2: 1, 1: 1, 3: 0}, 10)
     assert sorted(zip(plan.length, plan.sequence)) == [(1, 0), (2, 0), (7, 0)]
