@@ -98,6 +98,11 @@ def _report_families(ledger: DataFrame, cfg: StudyConfig) -> dict[str, DataFrame
     }
 
 
+def reports_from_masked(spark: SparkSession, path: str, cfg: StudyConfig = DEFAULT) -> dict[str, DataFrame]:
+    """Every family of reports for someone who holds only the masked ledger's CSV files."""
+    return _report_families(cut_lineage(read_csv(spark, path, MASKED_LEDGER_SCHEMA)), cfg)
+
+
 def compare_reports(a: DataFrame, b: DataFrame, rel: float = 1e-9) -> DataFrame:
     """Per report: rows on each side and rows without an equal partner (labels exact, values within ``rel``)."""
     labels = [c for c in a.columns if c != "value"]
@@ -124,9 +129,8 @@ def replicate_reports_from_masked(spark: SparkSession, root: str, cfg: StudyConf
     masked, _ = mask_ledger(ledger)
     path = work_dir(spark, "masked_ledger")
     write_csv(masked, path)
-    reread = cut_lineage(read_csv(spark, path, MASKED_LEDGER_SCHEMA))
     orig = _report_families(ledger, cfg)
-    again = _report_families(reread, cfg)
+    again = reports_from_masked(spark, path, cfg)
     frames = []
     for fam in orig:
         o, m = orig[fam], again[fam]

@@ -24,6 +24,7 @@ MODULES = [
     "dealflow.plans.entities",
     "dealflow.plans.ledger",
     "dealflow.plans.reports",
+    "dealflow.plans.published",
     "dealflow.streaming.rounds",
 ]
 
