@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -94,12 +96,9 @@ def composite_key(*cols: str | Column, sep: str = "|") -> Column:
 
 def keyword_match(text: str | Column, keywords: Iterable[str] = config.AI_KEYWORDS) -> Column:
     """True when the text contains any keyword, ignoring case; NULL text is NULL."""
-    t = F.lower(col(text))
-    cond = None
-    for kw in keywords:
-        c = F.instr(t, kw.lower()) > 0
-        cond = c if cond is None else (cond | c)
-    return cond
+    wanted = [kw.lower() for kw in keywords]
+    # The lambda's argument keeps the lower-case text, so that it is made once for all keywords.
+    return F.exists(F.array(F.lower(col(text))), lambda t: reduce(or_, [F.instr(t, kw) > 0 for kw in wanted]))
 
 
 def difference_bucket(diff: str | Column, tolerance: float = 0.5) -> Column:

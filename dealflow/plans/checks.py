@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT, StudyConfig
@@ -54,11 +54,15 @@ def identical_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT
     return stack([identical_pairs(cut_lineage(df), name) for name, df in fams.items()])
 
 
-def _count(stage: str, metric: str, df: DataFrame, expr=None) -> DataFrame:
-    value = F.count(F.lit(1)) if expr is None else expr
-    return df.agg(value.cast("double").alias("value")).select(
-        F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), "value"
-    )
+def _measures(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """All ``measures`` of ``df`` in one aggregation, one row each; a key is stage and metric with a dot between."""
+    names = [name.split(".") for name in measures]
+    values = df.agg(*[value.cast("double").alias(f"v{i}") for i, value in enumerate(measures.values())])
+    cells = [
+        F.struct(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), F.col(f"v{i}").alias("value"))
+        for i, (stage, metric) in enumerate(names)
+    ]
+    return values.select(F.inline(F.array(*cells)))
 
 
 def stage_metrics(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -77,26 +81,36 @@ def stage_metrics(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) ->
     sec_flagged = D.keep_before_last_merger(sec_rounds, D.merger_years(t, cfg), flag="_kept")
     und = F.col("disclosed_value").isNull()
     kept = F.col("_kept")
+    no_estimate = F.col("estimated_value").isNull()
+    no_url = F.when(F.col("url").isNull(), F.col("company_id"))
+    rows = F.count(F.lit(1))
     parts = [
-        _count("extract", "primary_ai_company_rows", C.primary_ai_rows(t, cfg)),
-        _count("extract", "secondary_ai_company_rows", sec_ai),
-        _count("extract", "linked_companies", C.linked_frame(t, cfg)),
-        _count("extract", "primary_round_rows", vc),
-        _count("extract", "primary_acquisition_rows", ma),
-        _count("extract", "secondary_round_rows", sec_rounds),
-        _count("extract", "secondary_acquisition_rows", D.secondary_acquisitions(t, cfg)),
-        _count("linking", "secondary_companies_without_url", sec_ai,
-               F.count_distinct(F.when(F.col("url").isNull(), F.col("company_id")))),
-        _count("linking", "secondary_companies", sec_ai, F.count_distinct("company_id")),
-        _count("imputation", "round_rows_undisclosed_before", vci, F.count(F.when(und, 1))),
-        _count("imputation", "round_rows_unestimated_after", vci, F.count(F.when(F.col("estimated_value").isNull(), 1))),
-        _count("imputation", "acquisitions_undisclosed_before", mai, F.count(F.when(und, 1))),
-        _count("imputation", "acquisitions_unestimated_after", mai, F.count(F.when(F.col("estimated_value").isNull(), 1))),
-        _count("cut", "primary_round_rows_kept", flagged, F.count(F.when(kept, 1))),
-        _count("cut", "primary_round_rows_cut", flagged, F.count(F.when(~kept, 1))),
-        _count("cut", "secondary_round_rows_kept", sec_flagged, F.count(F.when(kept, 1))),
-        _count("cut", "secondary_round_rows_cut", sec_flagged, F.count(F.when(~kept, 1))),
-        _count("universe", "company_code_pairs", universe),
-        _count("ledger", "rows", ledger),
+        _measures(C.primary_ai_rows(t, cfg), {"extract.primary_ai_company_rows": rows}),
+        _measures(sec_ai, {
+            "extract.secondary_ai_company_rows": rows,
+            "linking.secondary_companies_without_url": F.count_distinct(no_url),
+            "linking.secondary_companies": F.count_distinct("company_id"),
+        }),
+        _measures(C.linked_frame(t, cfg), {"extract.linked_companies": rows}),
+        _measures(flagged, {
+            "extract.primary_round_rows": rows,
+            "imputation.round_rows_undisclosed_before": F.count_if(und),
+            "imputation.round_rows_unestimated_after": F.count_if(no_estimate),
+            "cut.primary_round_rows_kept": F.count_if(kept),
+            "cut.primary_round_rows_cut": F.count_if(~kept),
+        }),
+        _measures(mai, {
+            "extract.primary_acquisition_rows": rows,
+            "imputation.acquisitions_undisclosed_before": F.count_if(und),
+            "imputation.acquisitions_unestimated_after": F.count_if(no_estimate),
+        }),
+        _measures(sec_flagged, {
+            "extract.secondary_round_rows": rows,
+            "cut.secondary_round_rows_kept": F.count_if(kept),
+            "cut.secondary_round_rows_cut": F.count_if(~kept),
+        }),
+        _measures(D.secondary_acquisitions(t, cfg), {"extract.secondary_acquisition_rows": rows}),
+        _measures(universe, {"universe.company_code_pairs": rows}),
+        _measures(ledger, {"ledger.rows": rows}),
     ]
     return stack(parts)

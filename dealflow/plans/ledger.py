@@ -260,6 +260,12 @@ def persisted_ledger(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT)
     return found
 
 
+def release_ledgers(spark: SparkSession) -> None:
+    """Forget the materialised ledgers of this session; the next report builds its ledger anew."""
+    for key in [k for k in _MATERIALISED if k[0] == id(spark)]:
+        del _MATERIALISED[key]
+
+
 def _ledger_sql() -> str:
     from dealflow.plans.companies import PRIMARY_AI_COMPANIES_SQL, SECONDARY_AI_COMPANIES_SQL
     from dealflow.plans.deals import EQUITY_SQL_LIST

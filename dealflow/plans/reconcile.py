@@ -32,6 +32,7 @@ from dealflow.operators.medians import exact_quantiles
 from dealflow.plans.companies import secondary_selection
 from dealflow.plans.deals import EQUITY_SQL_LIST, equity_rounds, secondary_acquisitions, secondary_rounds
 from dealflow.plans.ledger import clean_primary_deals_frame
+from dealflow.session import cut_lineage
 from dealflow.sources.tables import Tables
 
 OVERLAP_COLUMNS = (
@@ -242,4 +243,5 @@ def reconciliation_summary(
     spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, legacy: bool = False
 ) -> DataFrame:
     """Matched and unmatched company-years, company counts, mean and median difference and buckets."""
-    return reconciliation_summary_frame(company_year_comparison_frame(Tables(spark, root), cfg), cfg, legacy)
+    joint = cut_lineage(company_year_comparison_frame(Tables(spark, root), cfg))
+    return reconciliation_summary_frame(joint, cfg, legacy)

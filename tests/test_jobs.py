@@ -284,13 +284,15 @@ def test_overlap_reports_show_both_vendors_unless_reproducing(spark, sf001):
 
 
 def test_shared_ledger_follows_input_changes(spark, sf0001, scratch):
-    from dealflow.plans.ledger import LEDGER_INPUTS, persisted_ledger
+    from dealflow.plans.ledger import LEDGER_INPUTS, persisted_ledger, release_ledgers
 
     folder = f"{scratch}/tables"
     for name in LEDGER_INPUTS:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     first = persisted_ledger(spark, folder)
     assert persisted_ledger(spark, folder) is first
+    release_ledgers(spark)
+    assert persisted_ledger(spark, folder) is not first
     rounds = spark.read.parquet(f"{folder}/funding_rounds.parquet").where("investment_type <> 'seed'")
     rounds.write.mode("overwrite").parquet(f"{folder}/funding_rounds.parquet.new")
     spark.read.parquet(f"{folder}/funding_rounds.parquet.new").write.mode("overwrite").parquet(
