@@ -153,6 +153,23 @@ def test_repeated_passages_go_and_short_phrases_stay(spark, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_passages_go_whole_wherever_they_were_pasted(spark):
+    """Made-up texts: passages of 50 words or characters without capitals or full stops, in the middle of a line."""
+    rng = np.random.default_rng(60)
+    own = iter([" ".join(f"w{n}" for n in range(k, k + 33)) for k in range(0, 4000, 40)])
+    rows, want = [], {}
+    for k in range(12):
+        passage = " ".join(WORDS[i] for i in rng.integers(0, len(WORDS), 50 if k else repeats.RUN_WORDS))
+        if k == 11:
+            passage = "".join(chr(0x4E00 + i) for i in rng.integers(0, 5000, 50))
+        for doc in (2 * k, 2 * k + 1):
+            before, after = next(own), next(own)
+            rows.append((doc, f"{before} {passage.upper() if doc % 4 == 3 else passage} {after}"))
+            want[doc] = f"{before}  {after}" if doc % 2 else rows[-1][1]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in repeats.remove_repeats(docs).collect()} == want
+
+
 def test_quality_measures_and_votes(docs, nothing, texts):
     rows = docs.select("doc_id", quality.measures(docs.text).alias("m")).select("doc_id", "m.*").collect()
     for r in rows:
