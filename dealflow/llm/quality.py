@@ -2,8 +2,9 @@
 
 Every rule looks at one measure of a text and votes, for *good* or for *bad*, or
 abstains. Expectation-maximisation estimates from the votes alone how often each
-rule is right. A text stays if it is probably good given all its votes, so a
-single weak rule cannot drop it, as it would if every rule had to pass.
+rule is right and how many texts are good. A text stays if it is probably good
+given all its votes: one vote for bad cannot drop a text that several rules find
+good, as it would if every rule had to pass.
 
 Only DataFrame functions are used. The votes of a corpus of any size boil down
 to one row per combination of votes, at most 2 to the number of rules, and each
@@ -25,6 +26,10 @@ GAP = r"[\x20\x09-\x0D]+"
 IN_WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"\p{Ll}[.?!](?=\s|$)"
+# End of a word in lower case, with at most one punctuation mark.
+PLAIN_END = r"\p{Ll}[.,;:?!]?(?=\s|$)"
+# Different words are counted within so many words, because their share falls with the length of a text.
+STRETCH = 100
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -40,7 +45,7 @@ class Rule:
     vote: str
     value: Column
     least: float
-    belief: float = 0.95
+    belief: float = 0.9
 
     def cast(self) -> Column:
         return (self.value >= self.least).cast("int")
@@ -54,12 +59,18 @@ def default_rules() -> list[Rule]:
     """Rules for prose in languages that put spaces between words."""
     return [
         Rule("symbols", "bad", _per("n_symbols", "n_words"), 0.1),
+        Rule("many symbols", "bad", _per("n_symbols", "n_words"), 0.4),
+        Rule("few plain words", "bad", 1 - _per("n_plain_words", "n_words"), 0.3),
         Rule("capitals", "bad", _per("n_capitals", "word_chars"), 0.4),
         Rule("repeated windows", "bad", _per("n_repeat_words", "n_words"), 0.5),
         Rule("repeated lines", "bad", _per("n_dup_lines", "n_lines"), 0.6),
-        Rule("few different words", "bad", 1 - _per("n_distinct_words", "n_words"), 0.92),
+        Rule("few different words", "bad", 1 - _per("n_distinct_words", "n_words"), 0.85),
         Rule("long words", "bad", _per("word_chars", "n_words"), 12.0),
-        Rule("sentences", "good", _per("n_sentences", "n_words"), 0.02, belief=0.6),
+        Rule("sentences", "good", _per("n_sentences", "n_words"), 0.02, belief=0.8),
+        Rule("short words", "good", _per("n_short_words", "n_words"), 0.15, belief=0.8),
+        Rule("plain words", "good", _per("n_plain_words", "n_words"), 0.7, belief=0.8),
+        # Votes on every text, so that it is right as often as texts are good.
+        Rule("share of good texts", "good", F.lit(1), 1, belief=0.5),
     ]
 
 
@@ -96,6 +107,13 @@ def _repeat_words(words: Column) -> Column:
     return bind(windows, covered)
 
 
+def _distinct_words(words: Column) -> Column:
+    """Different words of each stretch of ``STRETCH`` words, added up."""
+    stretches = F.sequence(F.lit(0), F.floor(F.size(words) / STRETCH).cast("int"))
+    own = F.transform(stretches, lambda i: F.size(F.array_distinct(F.slice(words, i * STRETCH + 1, STRETCH))))
+    return F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a + x)
+
+
 def measures(text: Column) -> Column:
     """A struct of counts over one whole text; a NULL text counts as empty."""
 
@@ -111,7 +129,9 @@ def measures(text: Column) -> Column:
                     (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
                     _repeat_words(words).alias("n_repeat_words"),
                     F.regexp_count(t, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-                    F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
+                    _distinct_words(words).alias("n_distinct_words"),
+                    F.size(F.filter(words, lambda w: F.length(w) <= 3)).cast("long").alias("n_short_words"),
+                    F.regexp_count(t, F.lit(PLAIN_END)).cast("long").alias("n_plain_words"),
                     F.size(ls).cast("long").alias("n_lines"),
                     F.regexp_count(t, F.lit(SENTENCE_END)).cast("long").alias("n_sentences"),
                 ),

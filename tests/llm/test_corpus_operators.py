@@ -185,6 +185,22 @@ def test_quality_measures_and_votes(docs, nothing, texts):
     assert quality.keep_good(nothing).count() == 0
 
 
+def test_one_vote_for_bad_does_not_drop_clean_prose(spark, texts):
+    """Made-up texts: prose with a mark at every eighth word, a very long one, and junk in capitals or with marks."""
+    rng = np.random.default_rng(70)
+    long = [WORDS[i] + WORDS[j] for i, j in rng.integers(0, len(WORDS), (30_000, 2))]
+    words = prose(71, 400).split()
+    rows = {
+        100: " ".join(f"*{w}" if i % 8 == 0 else w for i, w in enumerate(words)),
+        101: " ".join(w + "." * (i % 9 == 8) for i, w in enumerate(long)),
+        102: prose(72, 400).upper(),
+        103: " ".join(f"{w}###" for w in words),
+    }
+    docs = spark.createDataFrame([*texts.items(), *rows.items()], "doc_id bigint, text string")
+    kept = {r.doc_id for r in quality.keep_good(docs).collect()}
+    assert {100, 101} <= kept and not kept & {102, 103}
+
+
 def test_a_rule_that_contradicts_the_others_loses_accuracy(spark):
     import pyspark.sql.functions as F
 
