@@ -275,3 +275,20 @@ def test_quotes_lead_to_their_originals(spark):
         1: (1, 0, None, "Shall we meet?\nOn Monday?"), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Good."), 4: (1, 2, 2, "No."),
         5: (5, 0, None, "Nothing."), 6: (6, 0, None, ""),
     }
+
+
+def test_partial_and_interleaved_quotes_are_found(spark):
+    """A made-up exchange: answers quote one paragraph, answer in between, or leave out the older quote."""
+    rows = [
+        (1, "Shall we meet?\n\nOn Monday?\n\nThanks."),
+        (2, "Is it done?\n\nThanks."),
+        (3, "> On Monday?\nRather not."),
+        (4, "> Shall we meet?\nYes.\n> On Monday?\n\nNo.\n> Thanks."),
+        (5, "> Yes.\n>\n> No.\nWhen?"),
+        (6, "> Is it done?\n> \n> Thanks.\nThanks."),
+        (7, "> Thanks.\n> And something that nobody wrote.\n\n> Is it done?\nNo."),
+        (8, ">> Is it done?\n> Thanks.\nYes."),
+    ]
+    got = quotation.link_quotes(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: None, 3: 1, 4: 1, 5: 4, 6: 2, 7: 2, 8: 6}
+    assert {r.message_id: r.conversation_id for r in got} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2, 8: 2}
