@@ -2,10 +2,10 @@
 
 Documents that share a group (here: equal texts) are linked. They start spread
 evenly over the shards. In each round every group looks at where its members
-are and wants the others to join the largest part, as far as that shard has
-room; quotas on the number of arrivals keep every shard within its size. Rows
-without links go last and level the shards, so their counts differ by one at
-most.
+are and wants the others to join a larger part. Shards exchange equal numbers of
+such rows, in pairs or in rings, and take more only where they have room, so
+every shard stays within its size. Rows without links go last and level the
+shards, so their counts differ by one at most.
 
 Only DataFrame functions are used, on rows of a few bytes per document. A group
 larger than a shard fills one shard after the other.
@@ -19,57 +19,100 @@ from pyspark.sql import functions as F
 from dealflow.llm.common import stored, with_positions
 from dealflow.sources.tables import read_table
 
-# Arrivals are admitted by slices of this many, so that a quota is one number per shard.
-SLICES = 4096
-
-
-def _case(values: dict[int, int], default: int = 0):
-    """A number per shard, as an expression over the column ``shard``."""
-    out = F.lit(default).cast("long")
-    for shard, value in values.items():
-        out = F.when(F.col("shard") == shard, F.lit(value)).otherwise(out)
-    return out
+# Rounds without a move after which no further one is expected; each tries other targets.
+IDLE_ROUNDS = 3
 
 
 def _loads(state: DataFrame) -> dict[int, int]:
     return {r["shard"]: r["n"] for r in state.groupBy("shard").agg(F.count("*").alias("n")).collect()}
 
 
-def _wishes(state: DataFrame, room: dict[int, int]) -> DataFrame:
-    """Per group and shard, the shard with room that holds more of the group than this one."""
+def _wishes(state: DataFrame, turn: int, room: dict[int, int]) -> DataFrame:
+    """Per group and shard, another shard that holds no less of the group.
+
+    By turns it is the one that holds most, the one with room that holds most, and any.
+    """
     parts = state.groupBy("grp", "shard").agg(F.count("*").alias("n"))
-    # Equal parts are told apart by a hash, so that two halves do not swap places for ever.
-    parts = parts.withColumn("weight", F.struct("n", F.xxhash64("grp", "shard"), "shard"))
-    has_room = _case(room) > 0
-    best = F.max(F.when(has_room, F.col("weight"))).over(Window.partitionBy("grp"))
-    return parts.withColumn("best", best).filter("best > weight").select("grp", "shard", F.col("best.shard").alias("to"))
+    # Equal parts are told apart by a hash, another one each time, so that both directions find partners.
+    chance = F.xxhash64("grp", "shard", F.lit(turn))
+    parts = parts.withColumn("weight", F.struct("n", chance.alias("chance"), "shard"))
+    has_room = F.col("shard").isin([s for s, n in room.items() if n > 0])
+    rank = [F.col("weight"), F.when(has_room, F.col("weight")), F.col("weight.chance")][turn % 3]
+    goal = F.max_by("weight", rank).over(Window.partitionBy("grp"))
+    return parts.withColumn("goal", goal).filter("goal > weight").select("grp", "shard", F.col("goal.shard").alias("to"))
 
 
-def propagate(linked: DataFrame, capacity: dict[int, int], max_rounds: int = 20) -> DataFrame:
-    """Move the members of each group together until no shard can take more or nobody wants to move.
+def exchange(demand: dict[tuple[int, int], int], room: dict[int, int]) -> dict[tuple[int, int], int]:
+    """How many of the rows that want to move from one shard to another can do so at once.
 
-    ``linked`` has ``id``, ``member``, ``grp``, ``grp_size`` and ``shard``. It lies
-    within ``capacity`` and every round keeps it there. Stopping early still leaves a valid assignment.
+    First rows change places along rings of two or more shards, which alters no
+    load. What is left has no rings, and moves as far as there is room.
+    """
+    rest, flow = dict(demand), dict.fromkeys(demand, 0)
+    ahead: dict[int, list[int]] = {}
+    for a, b in sorted(demand):
+        ahead.setdefault(a, []).append(b)
+    for start in sorted(ahead):
+        path = [start]
+        while path:
+            onward = ahead.get(path[-1])
+            if not onward:
+                path.pop()
+                if path:
+                    ahead[path[-1]].pop()
+            elif onward[-1] not in path:
+                path.append(onward[-1])
+            else:
+                path = path[path.index(onward[-1]) :] if path[0] == onward[-1] else path
+                at = path.index(onward[-1])
+                ring = list(zip(path[at:], [*path[at + 1 :], path[at]]))
+                n = min(rest[e] for e in ring)
+                for e in ring:
+                    rest[e] -= n
+                    flow[e] += n
+                    if not rest[e]:
+                        ahead[e[0]].pop()
+                path = path[: at + 1]
+    room, moved = dict(room), True
+    while moved:
+        moved = False
+        for (a, b), n in rest.items():
+            if (x := min(n, room[b])) > 0:
+                rest[a, b] -= x
+                flow[a, b] += x
+                room[a] += x
+                room[b] -= x
+                moved = True
+    return {e: n for e, n in flow.items() if n}
+
+
+def propagate(linked: DataFrame, capacity: dict[int, int]) -> DataFrame:
+    """Move the members of each group together until nobody wants to move or can.
+
+    ``linked`` has ``id``, ``member``, ``grp`` and ``shard``. It lies within
+    ``capacity`` and every round keeps it there. Each move joins a part that is no
+    smaller, so the number of links between shards falls in every round with a move.
     """
-    for _ in range(max_rounds):
-        loads = _loads(linked)
-        room = {s: c - loads.get(s, 0) for s, c in capacity.items()}
-        moves = linked.join(_wishes(linked, room), ["grp", "shard"], "left")
-        # A small group is admitted whole. One that may not fit is admitted by members.
-        small = F.col("grp_size") * 100 <= min(capacity.values(), default=0)
-        unit = F.when(small, F.xxhash64("grp")).otherwise(F.xxhash64("id", "member"))
-        moves = stored(moves.withColumn("slice", F.pmod(unit, F.lit(SLICES)).cast("int")), "shard_moves")
-        demand = moves.filter("to IS NOT NULL").groupBy("to", "slice").agg(F.count("*").alias("n"))
-        running = F.sum("n").over(Window.partitionBy("to").orderBy("slice"))
-        fits = demand.withColumn("total", running).withColumn("shard", F.col("to")).filter(F.col("total") <= _case(room))
-        limits = {r["to"]: r["top"] for r in fits.groupBy("to").agg(F.max("slice").alias("top")).collect()}
-        if not limits:
-            return linked
-        admitted = F.lit(False)
-        for to, top in limits.items():
-            admitted = admitted | ((F.col("to") == to) & (F.col("slice") <= top))
-        moved = F.when(F.coalesce(admitted, F.lit(False)), F.col("to")).otherwise(F.col("shard"))
-        linked = moves.withColumn("shard", moved).select(*linked.columns)
+    loads = _loads(linked)
+    room = {s: n - loads.get(s, 0) for s, n in capacity.items()}
+    turn = idle = 0
+    while idle < IDLE_ROUNDS:
+        moves = stored(linked.join(_wishes(linked, turn, room), ["grp", "shard"], "left"), "shard_moves")
+        counts = moves.filter("to IS NOT NULL").groupBy("shard", "to").agg(F.count("*").alias("n")).collect()
+        demand = {(r["shard"], r["to"]): r["n"] for r in counts}
+        flow = exchange(demand, room)
+        for (a, b), n in flow.items():
+            room[a] += n
+            room[b] -= n
+        turn, idle = turn + 1, 0 if flow else idle + 1
+        if flow:
+            movers = with_positions(moves.filter("to IS NOT NULL"), sum(demand.values()), ["shard", "to"], ["id", "member"], "place")
+            quota = F.lit(0)
+            for (a, b), n in flow.items():
+                quota = F.when((F.col("shard") == a) & (F.col("to") == b), n).otherwise(quota)
+            moved = movers.withColumn("shard", F.when(F.col("place") < quota, F.col("to")).otherwise(F.col("shard")))
+            linked = moves.filter("to IS NULL").select(*linked.columns).unionByName(moved.select(*linked.columns))
+            linked = stored(linked, "shard_state")
     return linked
 
 

@@ -137,6 +137,19 @@ def test_shards_are_level_and_keep_copies_together(spark):
     assert sharding.shard_rows(empty, 8).count() == 0
 
 
+def test_copies_meet_where_every_row_has_one(spark):
+    rows = [(i, 0, f"g{k % 400}") for i, k in enumerate(np.random.default_rng(80).permutation(800).tolist())]
+    got = sharding.shard_rows(spark.createDataFrame(rows, "id bigint, member int, grp string"), 8).toPandas()
+    assert set(got.groupby("shard").size()) == {100}
+    assert (got.groupby("grp")["shard"].nunique() == 1).mean() > 0.9
+
+
+def test_shards_exchange_rows_in_rings_and_into_room():
+    demand = {(0, 1): 5, (1, 0): 3, (1, 2): 4, (2, 0): 2, (3, 2): 9}
+    flow = sharding.exchange(demand, {0: 0, 1: 0, 2: 1, 3: 0})
+    assert flow == {(0, 1): 5, (1, 0): 3, (1, 2): 2, (2, 0): 2, (3, 2): 1} or flow == {(0, 1): 5, (1, 0): 3, (1, 2): 3, (2, 0): 2}
+
+
 def test_repeated_passages_go_and_short_phrases_stay(spark, nothing):
     passage, phrase = prose(50, 63), "Kaban kader."
     rows = [(1, f"{prose(51, 40)}\n{passage} {phrase}"), (2, f"{prose(52, 31)} {passage} {prose(53, 30)}"), (3, None)]
