@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.session import cut_lineage
@@ -35,48 +35,68 @@ def _join_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     return a.join(b2, cond, "inner").drop(*[f"_j_{k}" for k in keys])
 
 
-def grouped_median(d: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
-    """Exact interpolated median of ``value`` per group, without gathering a group in one task.
+def middle_values(d: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Number of values per group and those around its middle, without gathering a group in one task.
 
     A mergeable quantile sketch per group (partially aggregated on every
-    executor, rank error at most n / ``accuracy``) brackets the middle ranks.
-    Values below the bracket are only counted; the few inside it (about
-    8n / ``accuracy``) are ranked to find the exact middle values. Returns
-    ``keys..., distinct_amounts, median``; ``d`` holds one row per (group,
-    value) for a median of distinct values.
+    executor, rank error at most n / ``accuracy``) brackets the middle with ten
+    times that error to spare. Values outside the bracket are only counted, and
+    equal ones inside are counted together, so a single small array per group is
+    left. ``low`` and ``high`` are the neighbours of the middle value ``mid`` for
+    an odd ``n``; for an even one they are the two middle values and ``mid`` is
+    NULL. NULL keys form groups of their own.
     """
     keys = list(keys)
-    delta = 3.0 / accuracy
-    # The deduplicated (group, value) set is read more than once; it is
-    # materialised once (it is no larger than the distinct amounts).
-    d = cut_lineage(d)
+    slack = 10.0 / accuracy
     stats = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_b"),
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, [0.5 - slack, 0.5 + slack], accuracy).alias("_b")
+    )
+    v = F.col(value)
+    side = F.when(v < F.col("_b")[0], -1).when(v > F.col("_b")[1], 1).otherwise(0)
+    near = (
+        _join_keys(d, stats, keys)
+        .select(*keys, "n", v.alias("_v"), side.alias("_side"))
+        .groupBy(*keys, "n", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_inside"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_max"), F.min("_v").alias("_min"))
     )
-    stats = stats.select(
-        *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
-        ((F.col("_n") + 1) / 2).cast("long").alias("_k1"), (F.col("_n") / 2 + 1).cast("long").alias("_k2"),
+
+    def on(where: int, c: str) -> Column:
+        return F.when(F.col("_side") == where, F.col(c))
+
+    small = near.groupBy(*keys, "n").agg(
+        F.coalesce(F.sum(on(-1, "_c")), F.lit(0)).alias("_below"),
+        F.max(on(-1, "_max")).alias("_previous"),
+        F.min(on(1, "_min")).alias("_next"),
+        F.sum(on(0, "_c")).alias("_width"),
+        F.sort_array(F.collect_list(F.when(F.col("_side") == 0, F.struct("_inside", "_c")))).alias("_values"),
     )
-    j = _join_keys(d, stats, keys)
-    counts = j.groupBy(*keys).agg(
-        F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
-        F.count(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), 1)).alias("_inside"),
+
+    def ranked(k: str) -> Column:
+        inside = (
+            f"aggregate(_values, struct(_below AS seen, CAST(NULL AS DOUBLE) AS v), (a, x) -> struct(a.seen + x._c AS seen, "
+            f"IF(a.seen < {k} AND {k} <= a.seen + x._c, CAST(x._inside AS DOUBLE), a.v) AS v), a -> a.v)"
+        )
+        return F.expr(
+            f"CASE WHEN {k} = _below THEN _previous WHEN {k} = _below + _width + 1 THEN _next "
+            f"WHEN {k} < _below OR {k} > _below + _width THEN raise_error('a quantile sketch missed the middle of its group') "
+            f"ELSE {inside} END"
+        )
+
+    return small.select(
+        *keys, "n", ranked("(n div 2)").alias("low"), F.when(F.expr("n % 2 = 1"), ranked("(n div 2 + 1)")).alias("mid"),
+        ranked("(n div 2 + 1 + n % 2)").alias("high"),
     )
-    # The sketch guarantees that the bracket holds the middle.
-    held = (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_inside"))
-    missed = F.raise_error(F.lit("a quantile sketch missed the median of its group")).cast("long")
-    st = _join_keys(stats, counts, keys).withColumn("_below", F.when(held, F.col("_below")).otherwise(missed))
-    w = Window.partitionBy(*keys).orderBy(value)
-    inside = _join_keys(d, st, keys).where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(w) + F.col("_below"))
-    mid = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
-    return mid.groupBy(*keys).agg(
-        F.first("_n").alias("distinct_amounts"),
-        F.avg(value).alias("_m2"),
-        F.count(F.lit(1)).alias("_c"),
-        F.min(value).alias("_m1"),
-    ).select(*keys, "distinct_amounts", F.when(F.col("_c") == 1, F.col("_m1")).otherwise(F.col("_m2")).alias("median"))
+
+
+def grouped_median(d: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact interpolated median of ``value`` per group, however large the group.
+
+    Returns ``keys..., distinct_amounts, median``; ``d`` holds one row per (group,
+    value) for a median of distinct values.
+    """
+    middle = middle_values(d, keys, value, accuracy)
+    median = F.coalesce("mid", (F.col("low") + F.col("high")) / 2)
+    return middle.select(*keys, F.col("n").alias("distinct_amounts"), median.alias("median"))
 
 
 def medians_by_level(df: DataFrame, levels: Sequence[Sequence[str]], value: str) -> list[DataFrame]:
@@ -96,7 +116,8 @@ def medians_by_level(df: DataFrame, levels: Sequence[Sequence[str]], value: str)
     base = df.select(*cols).where(F.col(value).isNotNull())
     sets = [list(lvl) + [value] for lvl in levels]
     d = base.groupingSets(sets, *cols).agg(F.grouping_id().alias("_gid"))
-    meds = grouped_median(d, ["_gid", *keys], value)
+    # Every level reads this table of strata; written once, it is not computed again for each.
+    meds = cut_lineage(grouped_median(d, ["_gid", *keys], value))
     out = []
     m = len(cols)
     for lvl in levels:
