@@ -12,6 +12,8 @@ other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,3 +212,50 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy:
                 break
             slack *= 4
     return out
+
+
+def leave_one_out(df: DataFrame, levels: Sequence[Sequence[str]], value: str) -> DataFrame:
+    """Estimate every known value from all the others, by the rule that fills in missing ones.
+
+    A row's own value is hidden and the hierarchical median taken of what is
+    left. Rows with equal keys and value have the same estimate, so the result
+    has one row for each such set: its keys, ``value``, ``rows``, ``level`` (0 if
+    no level applies) and ``estimate``.
+
+    Hiding a value changes a median only if no other row of the stratum has it.
+    The median then moves to a neighbour of the middle, on the side away from the
+    hidden value, so three middle values per stratum tell every estimate.
+    """
+    keys = list(dict.fromkeys(k for level in levels for k in level))
+    sets = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("rows"))
+    types = dict(df.select(*keys).dtypes)
+
+    def stratum(i: int, level: Sequence[str]) -> Column:
+        own = [(F.col(k) if k in level else F.lit(None).cast(types[k])).alias(f"_{k}") for k in keys]
+        known = reduce(and_, [F.col(k).isNotNull() for k in level])
+        return F.when(known, F.struct(F.lit(i).alias("level"), *own))
+
+    strata = ["level", *(f"_{k}" for k in keys)]
+    options = F.filter(F.array(*[stratum(i, level) for i, level in enumerate(levels, 1)]), lambda s: s.isNotNull())
+    spread = cut_lineage(sets.select("*", F.inline_outer(options)))
+    middle = middle_values(spread.where("level IS NOT NULL").select(*strata, value).distinct(), strata, value)
+
+    hidden, low, mid, high = (F.col(c) for c in (value, "low", "mid", "high"))
+    same = F.sum("rows").over(Window.partitionBy(*strata, value)) > 1
+    estimate = (
+        F.when(F.col("_same"), F.coalesce(mid, (low + high) / 2))
+        .when(mid.isNull(), F.when(hidden <= low, high).otherwise(low))
+        .when(hidden < mid, (mid + high) / 2)
+        .when(hidden > mid, (low + mid) / 2)
+        .otherwise((low + high) / 2)
+    )
+    guessed = _join_keys(spread.where("level IS NOT NULL").withColumn("_same", same), middle, strata)
+    best = F.min(F.when(F.col("_e").isNotNull(), F.struct("level", F.col("_e").alias("estimate"))))
+    without = spread.where("level IS NULL").select(*keys, value, "rows", "level")
+    return (
+        guessed.select(*keys, value, "rows", "level", estimate.alias("_e"))
+        .unionByName(without, allowMissingColumns=True)
+        .groupBy(*keys, value, "rows")
+        .agg(best.alias("_best"))
+        .select(*keys, value, "rows", F.coalesce("_best.level", F.lit(0)).alias("level"), "_best.estimate")
+    )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.functions.columns import to_millions
 from dealflow.operators.linking import exclude_listed
-from dealflow.operators.medians import distinct_median, impute_hierarchical
+from dealflow.operators.medians import distinct_median, grouped_median, impute_hierarchical, leave_one_out
 from dealflow.plans.deals import EQUITY_SQL_LIST, equity_rounds
+from dealflow.session import cut_lineage
 from dealflow.sources.tables import Tables
 
 
@@ -94,6 +95,52 @@ IMPUTE_UNDISCLOSED_ROUNDS_SQL = _impute_sql(
 ).replace("SELECT b.id,", "SELECT b.id AS round_uuid,")
 
 
+def imputation_backtest(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Error of the estimates for undisclosed rounds, measured on disclosed ones, per level that gave the estimate.
+
+    Each known total is hidden in turn and estimated from all other rounds. Level
+    0 counts the rounds that no level could have estimated.
+    """
+    guessed = cut_lineage(leave_one_out(_round_frame(Tables(spark, root), cfg), cfg.vc_levels, "amount"))
+    error = guessed.where("level > 0").select(
+        "level", F.abs(F.col("estimate") - F.col("amount")).alias("error"), F.explode(F.expr("sequence(1L, rows)"))
+    )
+    middle = grouped_median(error, ["level"], "error").select("level", F.col("median").alias("median_abs_error_musd"))
+    return (
+        guessed.groupBy("level")
+        .agg(
+            F.sum("rows").alias("rounds"),
+            F.sum(F.col("rows") * F.col("amount")).alias("disclosed_musd"),
+            F.sum(F.col("rows") * F.col("estimate")).alias("estimated_musd"),
+        )
+        .join(middle, "level", "left")
+    )
+
+
+_OTHERS_SQL = [
+    f"e{i} AS (SELECT b.id, median(DISTINCT o.amount) AS est FROM b JOIN b o ON o.id <> b.id AND "
+    + " AND ".join(f"o.{k} = b.{k}" for k in keys)
+    + " GROUP BY b.id)"
+    for i, keys in enumerate([["y", "c", "s"], ["y", "c"], ["y", "s"], ["c", "s"], ["y"]], 1)
+]
+IMPUTATION_BACKTEST_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT uuid AS id, year(announced_on) AS y, country_code AS c, investment_type AS s,
+         raised_amount_usd / 1e6 AS amount
+  FROM funding_rounds WHERE investment_type IN ({EQUITY_SQL_LIST}) AND raised_amount_usd IS NOT NULL
+), {", ".join(_OTHERS_SQL)}, g AS (
+  SELECT b.amount, coalesce(e1.est, e2.est, e3.est, e4.est, e5.est) AS est,
+         CAST(CASE WHEN e1.est IS NOT NULL THEN 1 WHEN e2.est IS NOT NULL THEN 2 WHEN e3.est IS NOT NULL THEN 3
+              WHEN e4.est IS NOT NULL THEN 4 WHEN e5.est IS NOT NULL THEN 5 ELSE 0 END AS INTEGER) AS level
+  FROM b LEFT JOIN e1 USING (id) LEFT JOIN e2 USING (id) LEFT JOIN e3 USING (id) LEFT JOIN e4 USING (id)
+  LEFT JOIN e5 USING (id)
+)
+SELECT level, count(*) AS rounds, sum(amount) AS disclosed_musd, sum(est) AS estimated_musd,
+       median(abs(est - amount)) AS median_abs_error_musd
+FROM g GROUP BY level
+"""
+
+
 def impute_acquisition_values(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Acquisitions from 2013 of never-listed targets with disclosed or estimated prices."""
     t = Tables(spark, root)

@@ -229,3 +229,20 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(2000).selectExpr("(id * 7919) % 2003 AS a", "((id + 1) * 7919) % 2003 AS b")
     got = connected_components(chain).collect()
     assert len(got) == 2001 and {r.cluster for r in got} == {0}
+
+
+def test_hidden_values_are_estimated_from_all_others(spark):
+    from dealflow.operators.medians import leave_one_out
+
+    rows = [(2015, "A", v) for v in (1.0, 1.0, 4.0, 10.0, 20.0)] + [(2015, "B", 7.0), (2016, "B", 3.0), (None, "A", 5.0)]
+    df = spark.createDataFrame([*rows, (2015, "A", None)], "year int, country string, amount double")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in leave_one_out(df, [["year", "country"], ["year"]], "amount").collect()}
+    assert got == {
+        (2015, "A", 1.0): (2, 1, 7.0),  # the other 1 stays: 1, 4, 10, 20
+        (2015, "A", 4.0): (1, 1, 10.0),
+        (2015, "A", 10.0): (1, 1, 4.0),
+        (2015, "A", 20.0): (1, 1, 4.0),
+        (2015, "B", 7.0): (1, 2, 7.0),  # alone in its country: 1, 4, 10, 20 of the year
+        (2016, "B", 3.0): (1, 0, None),
+        (None, "A", 5.0): (1, 0, None),
+    }

@@ -22,6 +22,8 @@ MODULES = [
     "dealflow.plans.profiling",
     "dealflow.plans.reconcile",
     "dealflow.plans.entities",
+    "dealflow.plans.vendor_rounds",
+    "dealflow.plans.history",
     "dealflow.plans.ledger",
     "dealflow.plans.reports",
     "dealflow.plans.published",
