@@ -21,26 +21,38 @@ from dealflow.session import cut_lineage
 from dealflow.sources.tables import Tables
 
 
-def identical_pairs(reports: DataFrame, family: str) -> DataFrame:
+def identical_pairs(reports: DataFrame, family: str, tolerance: float = 1e-9) -> DataFrame:
     """Pairs of tables in a long report frame with equal labels and values.
 
-    Each table gets an order-free fingerprint (row count and XOR of row
-    hashes over the JSON of its labels and value); only tables with equal
-    fingerprints are compared row by row.
+    Sums that were added in another order differ in their last digits, so values
+    are equal when they differ by at most ``tolerance`` of their size. Only
+    tables with the same labels and about the same total are compared row by row.
     """
     labels = [c for c in reports.columns if c not in ("report", "value")]
-    row = F.to_json(F.struct(*[F.col(c) for c in labels], F.col("value")))
-    fp = reports.groupBy("report").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(row)).alias("h"))
-    a, b = fp.alias("a"), fp.alias("b")
-    cand = a.join(b, (F.col("a.n") == F.col("b.n")) & (F.col("a.h") == F.col("b.h")) & (F.col("a.report") < F.col("b.report")))
-    cand = cand.select(F.col("a.report").alias("report_a"), F.col("b.report").alias("report_b"), F.col("a.n").alias("n"))
-    ra = reports.select(F.col("report").alias("report_a"), *[F.col(c).alias(f"a_{c}") for c in labels], F.col("value").alias("a_v"))
-    rb = reports.select(F.col("report").alias("report_b"), *[F.col(c).alias(f"b_{c}") for c in labels], F.col("value").alias("b_v"))
-    j = cand.join(ra, "report_a").join(rb, "report_b").where(F.col("a_v").eqNullSafe(F.col("b_v")))
-    for c in labels:
-        j = j.where(F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")))
-    confirmed = j.groupBy("report_a", "report_b", "n").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") == F.col("n"))
-    return confirmed.select(F.lit(family).alias("family"), "report_a", "report_b", F.col("n").alias("rows"))
+    prints = reports.groupBy("report").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64(F.to_json(F.struct(*labels)))).alias("h"),
+        F.coalesce(F.sum(F.abs("value")), F.lit(0.0)).alias("size"),
+    )
+
+    def close(x: str, y: str) -> Column:
+        return F.abs(F.col(x) - F.col(y)) <= tolerance * F.greatest(F.abs(x), F.abs(y))
+
+    a = prints.withColumnsRenamed({"report": "report_a", "size": "size_a"})
+    b = prints.withColumnsRenamed({"report": "report_b", "size": "size_b"})
+    pairs = a.join(b, ["n", "h"]).where((F.col("report_a") < F.col("report_b")) & close("size_a", "size_b"))
+    left = reports.withColumnsRenamed({"report": "report_a", "value": "a"})
+    right = reports.withColumnsRenamed({"report": "report_b", "value": "b"} | {c: f"b_{c}" for c in labels})
+    same = [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in labels]
+    rows = pairs.select("report_a", "report_b", "n").join(left, "report_a")
+    rows = rows.join(right.withColumnRenamed("report_b", "_b"), [F.col("report_b") == F.col("_b"), *same])
+    equal = F.count_if((F.col("a").isNull() & F.col("b").isNull()) | close("a", "b"))
+    return (
+        rows.groupBy("report_a", "report_b", "n")
+        .agg(equal.alias("equal"))
+        .where("equal = n")
+        .select(F.lit(family).alias("family"), "report_a", "report_b", F.col("n").alias("rows"))
+    )
 
 
 def identical_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

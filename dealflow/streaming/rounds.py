@@ -6,10 +6,10 @@ Sinks write one folder per micro-batch id with overwrite semantics: a batch
 replayed after a failure rewrites the same folder, so output is exactly once.
 
 * ``upsert_rounds``: a table keyed by round UUID where the row with the
-  latest ``created_at`` wins (then the larger amount, NULL lowest). Each
-  batch appends its winners to a change log; the table is the winner per UUID
-  over the log (merge on read), which does not depend on arrival order or
-  batch sizes because the rule is a maximum.
+  latest ``created_at`` wins (then the larger amount, NULL lowest), whatever
+  the arrival order or batch sizes. The table lies in hash buckets; a batch
+  rewrites those it touches, and a small manifest names the current files of
+  each bucket. So a read costs the same after any number of batches.
 * ``region_year_totals``: streaming deduplication by UUID, then round counts
   and disclosed totals per (target region, year). No watermark is set, since
   rows may arrive years late and none may be dropped; the result table is
@@ -23,6 +23,7 @@ store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,19 +80,67 @@ def latest_per_uuid(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_w._row.{c}").alias(c) for c in ROUND_COLUMNS])
 
 
-def upsert_rounds(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the upsert of a stream of funding rounds into the change log of ``table``."""
+# Hash buckets of a new table. A batch rewrites a bucket as a whole, so one should hold a few hundred MB at most.
+BUCKETS = 64
+
+
+def _newest_manifest(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, dict[int, int], int]:
+    """Place, files (bucket to batch) and number of buckets of the newest manifest, of a batch earlier than ``before``."""
+    schema = "bucket int, batch bigint, buckets int, written_by bigint"
+    newest = (-1, 1, {}, 0)
+    for place in (0, 1):
+        try:
+            rows = spark.read.schema(schema).parquet(f"{table}/manifest_{place}").collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        if rows and (before is None or rows[0].written_by < before):
+            newest = max(newest, (rows[0].written_by, place, {r.bucket: r.batch for r in rows}, rows[0].buckets), key=lambda m: m[0])
+    return newest[1:]
+
+
+def _current_rows(spark: SparkSession, table: str, files: dict[int, int]) -> DataFrame:
+    schema = ddl_schema("funding_rounds")
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/data/batch={n}/bucket={b}" for b, n in sorted(files.items())])
+
+
+def upsert_rounds(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+) -> StreamingQuery:
+    """Start the upsert of a stream of funding rounds into ``table``.
+
+    A batch writes new files for the buckets that it touches and then a new
+    manifest, which makes them current. The two newest manifests are kept, so a
+    batch that is repeated after a failure starts from the state before it.
+    Replaced files stay, as readers may still hold them. ``buckets`` counts for a
+    new table only.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_per_uuid(batch).write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
+        spark = batch.sparkSession
+        place, files, known = _newest_manifest(spark, table, before=batch_id)
+        total = known or buckets
+        bucket = F.pmod(F.xxhash64("uuid"), F.lit(total)).cast("int")
+        batch = batch.persist()
+        touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        if touched:
+            old = _current_rows(spark, table, {b: files[b] for b in touched if b in files})
+            merged = latest_per_uuid(batch.unionByName(old)).withColumn("bucket", bucket)
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/batch={batch_id}")
+            rows = [(b, n, total, batch_id) for b, n in (files | dict.fromkeys(touched, batch_id)).items()]
+            manifest = spark.createDataFrame(rows, "bucket int, batch bigint, buckets int, written_by bigint")
+            manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/manifest_{1 - place}")
+        batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted table: the winning row per UUID over every committed batch."""
-    changes = spark.read.schema(ddl_schema("funding_rounds") + ", batch_id bigint").parquet(f"{table}/changes")
-    return latest_per_uuid(changes.drop("batch_id"))
+    """The upserted table: one row per UUID."""
+    return _current_rows(spark, table, _newest_manifest(spark, table)[1])
 
 
 def round_stream_upsert(
@@ -153,8 +202,9 @@ INVESTMENT_COLUMNS = [c for c, _ in RAW_COLUMNS["investments"]]
 
 
 def dedup_investments(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append only investment rows not seen before to ``table``."""
-    new_rows = stream.dropDuplicates(INVESTMENT_COLUMNS)
+    """Append only investment rows not seen before to ``table``. The state keeps a 128-bit digest of each row seen."""
+    seen = F.unhex(F.md5(F.to_json(F.struct(*INVESTMENT_COLUMNS))))
+    new_rows = stream.withColumn("_seen", seen).dropDuplicates(["_seen"]).drop("_seen")
     return _run(new_rows.writeStream.foreachBatch(_batch_writer(table)), checkpoint, available_now)
 
 

@@ -215,6 +215,29 @@ def test_stream_upsert_survives_restart(spark, sf0001, scratch):
     assert got.exceptAll(src.distinct()).count() == 0
 
 
+def test_upserted_table_is_rewritten_by_bucket(spark, sf0001, scratch):
+    from dealflow.streaming import rounds
+
+    src = spark.read.parquet(f"{sf0001}/funding_rounds.parquet").dropDuplicates(["uuid"]).limit(40)
+    table = f"{scratch}/t"
+
+    def arrive(rows, run):
+        rows.coalesce(1).write.parquet(f"{scratch}/in{run}")
+        stream = rounds.stream_source(spark, f"{scratch}/in*", "funding_rounds")
+        rounds.upsert_rounds(stream, table, f"{scratch}/ck", buckets=8).awaitTermination()
+
+    arrive(src, 0)
+    later = src.limit(1).withColumn("created_at", F.expr("created_at + INTERVAL 1 DAY")).withColumn("org_name", F.lit("new"))
+    for k in range(1, 4):
+        arrive(later.withColumn("raised_amount_usd", F.lit(float(k))), k)
+    got = rounds.read_upserted(spark, table)
+    assert got.count() == 40
+    assert [r.raised_amount_usd for r in got.where("org_name = 'new'").collect()] == [3.0]
+    # Seven buckets are as the first batch left them; the files read do not grow with the batches.
+    batches = [f.split("/batch=")[1].split("/")[0] for f in got.inputFiles()]
+    assert len(batches) <= 8 and batches.count("3") == 1 and set(batches) == {"0", "3"}
+
+
 def test_stream_dedup_exactly_once(spark, sf0001, scratch):
     from dealflow.streaming.rounds import dedup_investments, read_deduplicated, stream_source
 
