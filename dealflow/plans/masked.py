@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.operators.masking import DEFAULT_SALT, apply_codes, domain_values, id_dictionary as build_dictionary
+from dealflow.operators.linking import stack
 from dealflow.operators.masking import save_dictionaries
 from dealflow.plans import reports as R
 from dealflow.plans.ledger import persisted_ledger
@@ -94,7 +95,6 @@ def _report_families(ledger: DataFrame, cfg: StudyConfig) -> dict[str, DataFrame
         "country": R.country_reports_frame(ledger),
         "disclosure": R.disclosure_reports_frame(ledger),
         "missing_values": R.missing_value_summary_frame(ledger),
-        "drilldown_counts": R.drilldowns(ledger).groupBy("slice").agg(F.count(F.lit(1)).cast("double").alias("value")),
     }
 
 
@@ -123,10 +123,26 @@ def compare_reports(a: DataFrame, b: DataFrame, rel: float = 1e-9) -> DataFrame:
     )
 
 
+def compare_rows(a: DataFrame, b: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: rows on each side and rows without an equal partner, repetitions counted.
+
+    The result has the columns of ``compare_reports``.
+    """
+    sides = a.withColumn("_a", F.lit(1)).unionByName(b.withColumn("_a", F.lit(0)))
+    rows = sides.groupBy(*a.columns).agg(F.sum("_a").alias("a"), F.sum(1 - F.col("_a")).alias("b"))
+    return rows.groupBy(F.col(by).alias("report")).agg(
+        F.sum("a").alias("rows_original"), F.sum("b").alias("rows_masked"), F.sum(F.abs(F.col("a") - F.col("b"))).alias("mismatches")
+    )
+
+
 def replicate_reports_from_masked(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Rebuild the reports from the masked ledger, exported and re-read as CSV, and compare with the originals."""
+    """Rebuild the reports from the masked ledger, exported and re-read as CSV, and compare with the originals.
+
+    The drill-down slices are compared row by row, with the originals' identifiers
+    translated by the dictionary.
+    """
     ledger = persisted_ledger(spark, root, cfg)
-    masked, _ = mask_ledger(ledger)
+    masked, codes = mask_ledger(ledger)
     path = work_dir(spark, "masked_ledger")
     write_csv(masked, path)
     orig = _report_families(ledger, cfg)
@@ -139,9 +155,9 @@ def replicate_reports_from_masked(spark: SparkSession, root: str, cfg: StudyConf
             m = m.withColumn("report", F.lit(fam))
         cmp = compare_reports(o, m).withColumn("family", F.lit(fam))
         frames.append(cmp)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(
+    slices = apply_codes(R.drilldowns(ledger), codes, LEDGER_DOMAINS)
+    found = R.drilldowns(read_csv(spark, path, MASKED_LEDGER_SCHEMA))
+    frames.append(compare_rows(slices, found, "slice").withColumn("family", F.lit("drilldown")))
+    return stack(frames).select(
         "family", "report", "rows_original", "rows_masked", (F.col("mismatches") == 0).alias("equal")
     )

@@ -15,6 +15,9 @@ from dealflow.functions.columns import region_of
 from dealflow.operators.masking import apply_codes, domain_values
 from dealflow.operators.masking import id_dictionary as build_dictionary
 from dealflow.plans import deals, imputation
+from dealflow.plans.companies import application_codes
+from dealflow.plans.masked import compare_rows
+from dealflow.plans.reports import SLICE_NAMES, drilldowns
 from dealflow.session import cut_lineage, work_dir
 from dealflow.sources.csv import read_csv, write_csv
 from dealflow.sources.tables import read_table
@@ -29,6 +32,12 @@ FILE_SCHEMA = (
 FACTORS = ("scope", "statistic", "kind", "china_inv", "target_region")
 
 
+SLICE_SCHEMA = (
+    "year int, deal_kind string, target_country string, target_region string, application_code int, china_inv int, "
+    "disclosed double, estimated double, deal bigint, investor_uuid bigint"
+)
+
+
 def all_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Venture rounds per investor and acquisitions of the study years, with the columns of the published file."""
     places = read_table(spark, root, "funding_rounds").select(F.col("uuid").alias("round_uuid"), "country_code").distinct()
@@ -37,15 +46,20 @@ def all_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> Dat
     rounds = deals.primary_round_investments(spark, root, cfg)
     rounds = rounds.join(places.join(flags, "round_uuid").join(totals, "round_uuid"), "round_uuid", "left").select(
         "year", F.lit("VC").alias("kind"), region_of("country_code").alias("target_region"), "china_inv",
-        F.col("share_musd").alias("disclosed"),
+        F.col("country_code").alias("target_country"), F.col("share_musd").alias("disclosed"),
         (F.col("estimated_musd") / F.greatest(F.lit(1), "n_investor_rows")).alias("estimated"),
         F.col("round_uuid").alias("deal"), "investor_uuid", F.col("org_uuid").alias("target_uuid"), "investor_name",
     )
     regions = deals.acquisition_regions(spark, root, cfg).select("acquisition_uuid", "target_region", "china_inv")
+    countries = read_table(spark, root, "acquisitions").select(
+        F.col("uuid").alias("acquisition_uuid"), F.col("acquiree_country_code").alias("target_country")
+    )
+    regions = regions.join(countries.distinct(), "acquisition_uuid")
     prices = imputation.impute_acquisition_values(spark, root, cfg).select("acquisition_uuid", "estimated_musd")
     bought = deals.primary_acquisition_deals(spark, root, cfg)
     bought = bought.join(regions.join(prices, "acquisition_uuid"), "acquisition_uuid", "left").select(
-        "year", F.lit("MA").alias("kind"), "target_region", "china_inv", F.col("value_musd").alias("disclosed"),
+        "year", F.lit("MA").alias("kind"), "target_region", "china_inv", "target_country",
+        F.col("value_musd").alias("disclosed"),
         F.col("estimated_musd").alias("estimated"),
         F.concat("target_uuid", F.lit("|"), F.col("year").cast("string")).alias("deal"), "investor_uuid", "target_uuid",
         F.lit(None).cast("string").alias("investor_name"),
@@ -53,14 +67,19 @@ def all_deals(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> Dat
     return rounds.unionByName(bought).where(F.col("year").between(*cfg.ledger_years))
 
 
-def publish_deals(ledger: DataFrame, path: str) -> None:
-    """Write the deals as CSV files in the folder ``path``, with codes for identifiers and names."""
+def publish_deals(ledger: DataFrame, path: str, schema: str = FILE_SCHEMA) -> DataFrame:
+    """Write the deals as CSV files in the folder ``path``, with codes for identifiers and names.
+
+    Returns the dictionary of the codes, which is not for publication.
+    """
+    columns = [c.split()[0] for c in schema.split(", ")]
+    coded = {column: domain for column, domain in CODED.items() if column in columns}
     domains: dict[str, list] = {}
-    for column, domain in CODED.items():
+    for column, domain in coded.items():
         domains.setdefault(domain, []).append((ledger, column))
     codes = cut_lineage(build_dictionary(domain_values(domains)))
-    columns = [c.split()[0] for c in FILE_SCHEMA.split(", ")]
-    write_csv(apply_codes(ledger, codes, CODED).select(*columns), path)
+    write_csv(apply_codes(ledger, codes, coded).select(*columns), path)
+    return codes
 
 
 def region_year_tables(spark: SparkSession, path: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -95,6 +114,34 @@ def masked_ledger_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEF
     return region_year_tables(spark, path, cfg)
 
 
+def numbered_slices(ledger: DataFrame) -> DataFrame:
+    """The rows behind the twelve drill-down questions, with the question's number as ``slice``."""
+    numbers = F.create_map(*[F.lit(x) for k, name in enumerate(SLICE_NAMES, 1) for x in (name, k)])
+    return drilldowns(ledger).withColumn("slice", numbers[F.col("slice")])
+
+
+def masked_drilldown_slices(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Rows behind the drill-down questions from the published files alone, proven equal to those of the original deals.
+
+    Fails if a single row differs, repetitions included.
+    """
+    codes = application_codes(read_table(spark, root, "applications")).withColumnRenamed("cb_uuid", "target_uuid")
+    ledger = all_deals(spark, root, cfg).withColumnRenamed("kind", "deal_kind").join(codes, "target_uuid", "left")
+    ledger = cut_lineage(ledger)
+    path = work_dir(spark, "published_slices")
+    dictionary = publish_deals(ledger, path, SLICE_SCHEMA)
+    found = cut_lineage(numbered_slices(read_csv(spark, path, SLICE_SCHEMA)))
+    original = apply_codes(numbered_slices(ledger), dictionary, {"deal": "deal", "investor_uuid": "uuid"})
+    wrong = compare_rows(original.select(*found.columns), found, "slice").where("mismatches > 0").collect()
+    if wrong:
+        raise ValueError(f"slices of the published deals differ from the originals: {wrong}")
+    return found.select(
+        "slice", F.col("deal").alias("deal_code"), F.col("investor_uuid").alias("investor_code"), "year",
+        F.col("deal_kind").alias("kind"), "target_country", "target_region", "application_code", "china_inv",
+        F.col("disclosed").alias("disclosed_musd"), F.col("estimated").alias("estimated_musd"),
+    )
+
+
 _REGION = """CASE WHEN country_code = 'USA' THEN 'USA' WHEN country_code IN ('CHN', 'HKG') THEN 'China'
              WHEN country_code IS NULL THEN 'Unknown' ELSE 'ROW' END"""
 _YEARS = ", ".join(
