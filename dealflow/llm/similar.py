@@ -37,6 +37,8 @@ MARGIN = 10
 # Shingles that one task of the tree join holds per side.
 BLOCK_SHINGLES = 2_000_000
 FAN_OUT = 8
+# Bits that the bitmaps of all documents of a block take together, about.
+MAP_BITS = 1 << 29
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -137,13 +139,15 @@ def smallest_hashes(docs: DataFrame) -> DataFrame:
     """
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies within a task add nothing
         for _, sets in _each(batches):
             keys, counts, parts = [], [], [np.zeros(0, np.uint64)]
             for own in sets:
-                if len(own):
+                if len(own) and (key := _set_key(own)) not in seen:
+                    seen.add(key)
                     n = len(own)
                     parts.append(own[: n - -(-SIMILAR * n // 100) + 1 + MARGIN * n // 100])
-                    keys.append(_set_key(own))
+                    keys.append(key)
                     counts.append(len(parts[-1]))
             columns = [pa.array(np.repeat(np.array(keys, np.int64), counts)), pa.array(np.concatenate(parts).view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=["set_key", "hash"])
@@ -152,22 +156,21 @@ def smallest_hashes(docs: DataFrame) -> DataFrame:
 
 
 def cells(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``set_key`` and ``cell`` of the sets that may have a similar one; no link leaves its cell."""
+    """``set_key`` and ``cell`` of the sets that may have a similar one; no link leaves its cell.
+
+    The hashes are shuffled once to find those in several sets. These are gathered
+    in an array per set, no longer than the set, where all further choices fall.
+    """
+    per_hash, shared_by = Window.partitionBy("hash"), F.count("*").over(Window.partitionBy("hash"))
+    dealt = smallest_hashes(docs).repartition("hash").distinct()
+    common = dealt.withColumn("sets", shared_by).filter("sets > 1")
+    shared = common.groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("shared"))
     # Least number of common hashes of a similar pair, from the size of either set.
-    least = 1 + F.floor(F.lit(SIMILAR * MARGIN / 10_000) * F.col("n_shingles"))
-    dealt = smallest_hashes(docs).repartition("hash")
-    several = dealt.groupBy("hash").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low != high")
-    common = stored(dealt.join(several.select("hash"), "hash").distinct(), "common_hashes")
-    counts = common.groupBy("set_key").agg(F.count("*").alias("n")).join(classes, "set_key").filter(F.col("n") >= least)
-    left = common.join(counts.select("set_key", least.alias("least")), "set_key")
-    # Of c hashes that a set shares, the c - least + 1 rarest include one that it shares with any similar set.
-    spread = left.groupBy("hash").agg(F.count("*").alias("sets")).filter("sets > 1")
-    own = Window.partitionBy("set_key")
-    ranked = left.join(spread, "hash").withColumn("c", F.count("*").over(own))
-    ranked = ranked.withColumn("rank", F.row_number().over(own.orderBy("sets", "hash")))
-    rare = ranked.filter("rank <= c - least + 1").select("set_key", "hash")
-    lowest = rare.groupBy("hash").agg(F.min("set_key").alias("b"))
-    edges = rare.join(lowest, "hash").select(F.col("set_key").alias("a"), "b").filter("a != b").distinct()
+    least = (1 + F.floor(F.lit(SIMILAR * MARGIN / 10_000) * F.col("n_shingles"))).cast("int")
+    # Of c hashes that a set shares, the c - least + 1 rarest include one that is also among those of any similar set.
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - least + 1, F.lit(0)))
+    rare = shared.join(classes, "set_key").select("set_key", F.explode(rarest["hash"]).alias("hash"))
+    edges = rare.select(F.col("set_key").alias("a"), F.min("set_key").over(per_hash).alias("b")).filter("a != b").distinct()
     return connected_components(edges).select(F.col("node").alias("set_key"), F.col("cluster").alias("cell"))
 
 
@@ -213,7 +216,8 @@ def _tree(sets: list[np.ndarray], sizes: np.ndarray, group: np.ndarray) -> list[
     ``extra`` is how many hashes of a document may share a bit with another one,
     at most; ``group`` is the component of all documents below, or -1 for several.
     """
-    bits = 1 << max(10, int(4 * sizes.max()).bit_length())
+    # One long document must not widen the bitmaps of thousands of short ones; its ``extra`` makes up for that.
+    bits = 1 << max(10, min(int(4 * sizes.max()).bit_length(), (MAP_BITS // len(sets)).bit_length() - 1))
     maps = np.zeros((len(sets), bits // 64), np.uint64)
     for i, own in enumerate(sets):
         row = np.zeros(bits, bool)

@@ -104,6 +104,18 @@ def test_similar_groups_match_all_pairs(docs, nothing, texts):
     assert similar.similar_groups(nothing).count() == 0
 
 
+def test_a_long_set_does_not_widen_the_bitmaps_of_short_ones():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 1 << 60, 100, dtype=np.uint64)) for _ in range(3000)]
+    sets[7] = np.unique(np.concatenate([sets[3][:90], sets[7][:10]]))
+    long = np.unique(rng.integers(0, 1 << 60, 300_000, dtype=np.uint64))
+    sets += [long, long[:-1000]]
+    sizes = np.array([len(s) for s in sets])
+    maps = similar._tree(sets, sizes, np.arange(len(sets)))[0]["maps"]
+    assert maps.nbytes <= similar.MAP_BITS // 8
+    assert sorted(similar.link_block(sets)) == [(7, 3), (3001, 3000)]
+
+
 def test_tree_finds_chains_and_large_groups():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 60, 400, dtype=np.uint64)
