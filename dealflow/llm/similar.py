@@ -170,7 +170,12 @@ def cells(docs: DataFrame, classes: DataFrame) -> DataFrame:
     # Of c hashes that a set shares, the c - least + 1 rarest include one that is also among those of any similar set.
     rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - least + 1, F.lit(0)))
     rare = shared.join(classes, "set_key").select("set_key", F.explode(rarest["hash"]).alias("hash"))
-    edges = rare.select(F.col("set_key").alias("a"), F.min("set_key").over(per_hash).alias("b")).filter("a != b").distinct()
+    # Each hash links its sets to the smallest of them. The partners of a set are linked among themselves instead, which
+    # many sets do alike, so that few different links remain of a large group.
+    first = F.min("set_key").over(per_hash).alias("first")
+    partners = rare.select("set_key", first).groupBy("set_key").agg(F.collect_set("first").alias("firsts"))
+    ends = F.explode(F.array_union("firsts", F.array("set_key")))
+    edges = partners.select(ends.alias("a"), F.array_min("firsts").alias("b")).filter("a != b").distinct()
     return connected_components(edges).select(F.col("node").alias("set_key"), F.col("cluster").alias("cell"))
 
 
