@@ -37,6 +37,8 @@ MARGIN = 10
 # Shingles that one task of the tree join holds per side.
 BLOCK_SHINGLES = 2_000_000
 FAN_OUT = 8
+# Bitmaps of 4 KB in which wanted documents are marked.
+SIEVE = 1024
 # Bits that the bitmaps of all documents of a block take together, about.
 MAP_BITS = 1 << 29
 
@@ -96,11 +98,11 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and shingle sets, for about 4 MB of text at a time."""
+    """Values of the first column and shingle sets, for about 4 MB of text at a time."""
     with np.errstate(over="ignore"):
         for batch in batches:
             ids, texts, size = [], [], 0
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
                 ids.append(doc)
                 texts.append(text or b"")
                 size += len(texts[-1])
@@ -287,24 +289,42 @@ def link_block(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(i, first) for i in range(len(sets)) if (first := links.root(i)) != i]
 
 
+def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and a few others.
+
+    The ids are marked in ``SIEVE`` bitmaps of 4 KB each, chosen by hash, which
+    are small enough to go to every task. So most texts that an exact join would
+    drop after a shuffle are never shuffled. Beyond some ten million wanted ids
+    the bitmaps fill up and hold back less.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE * 32_768))
+    bucket, place = F.floor(bit / 32_768).cast("int"), F.pmod(bit, F.lit(32_768))
+    maps = wanted.select(bucket.alias("_bucket"), place.alias("_place")).groupBy("_bucket")
+    maps = maps.agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.join(F.broadcast(maps), bucket == F.col("_bucket"))
+    return marked.where(F.bit_get(byte, F.pmod(place, F.lit(8)).cast("int")) == 1).select(*docs.columns)
+
+
 def links_in_cells(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links from documents of ``placed`` (``doc_id``, ``cell``, ``n_shingles``) to the smallest id of their component.
 
     A large cell is dealt into blocks; every two blocks meet in a task of their own.
     """
     loads = placed.groupBy("cell").agg((F.floor(F.sum("n_shingles") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    spots = placed.join(loads, "cell").select("doc_id", F.struct("doc_id", "cell", own.alias("own"), "blocks").alias("spot"))
+    spot = pa.struct([("doc_id", pa.int64()), ("cell", pa.int64()), ("own", pa.int32()), ("blocks", pa.int32())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _each(batches):
-            columns = [pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles"])
+        for at, sets in _each(batches):
+            columns = [pa.array(at, spot), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["spot", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(placed.select("doc_id"), "doc_id", "left_semi")
-    sets = texts.mapInArrow(read, "doc_id bigint, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = placed.join(loads, "cell").withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("doc_id", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    texts = sieve(docs.select("doc_id", "text"), placed).join(spots, "doc_id").select("spot", "text")
+    sets = texts.mapInArrow(read, "spot struct<doc_id: bigint, cell: bigint, own: int, blocks: int>, shingles binary")
+    dealt = sets.select("spot.*", "shingles", F.explode(F.expr("sequence(0, spot.blocks - 1)")).alias("other"))
+    dealt = dealt.select("doc_id", "shingles", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
@@ -312,7 +332,7 @@ def links_in_cells(docs: DataFrame, placed: DataFrame) -> DataFrame:
         found = link_block([np.frombuffer(s, np.uint64) for s in rows["shingles"]])
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
-    return sets.join(dealt, "doc_id").groupBy("cell", "i", "j").applyInPandas(link, "a bigint, b bigint")
+    return dealt.groupBy("cell", "i", "j").applyInPandas(link, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

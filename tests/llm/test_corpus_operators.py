@@ -104,6 +104,14 @@ def test_similar_groups_match_all_pairs(docs, nothing, texts):
     assert similar.similar_groups(nothing).count() == 0
 
 
+def test_sieve_keeps_what_is_wanted_and_little_else(spark):
+    docs = spark.range(-5_000, 5_000).withColumnRenamed("id", "doc_id")
+    kept = {r.doc_id for r in similar.sieve(docs, docs.where("doc_id % 7 = 0")).collect()}
+    wanted = {i for i in range(-5_000, 5_000) if i % 7 == 0}
+    assert wanted <= kept and len(kept) < len(wanted) + 20
+    assert similar.sieve(docs, docs.limit(0)).count() == 0
+
+
 def test_a_long_set_does_not_widen_the_bitmaps_of_short_ones():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 1 << 60, 100, dtype=np.uint64)) for _ in range(3000)]
