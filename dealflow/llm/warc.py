@@ -19,18 +19,19 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.common import stored
+from dealflow.llm.common import bind, stored
 from dealflow.session import work_dir
 from dealflow.sources.tables import read_table
 
 # Compressed bytes after which a file is closed, and uncompressed payload bytes of one shard.
-FILE_BYTES = 64 << 20
-SHARD_BYTES = 32 << 20
-# The range of ids is measured in this many cells; shards consist of whole cells.
-CELLS = 1 << 16
+FILE_BYTES = 16 << 20
+SHARD_BYTES = 128 << 20
+# The ids are dealt into stretches of about as many pages each, and a stretch into cells of equal width; shards consist
+# of whole cells. The ends of the stretches come from about so many ids, chosen by hash.
+STRETCHES, CELLS, SAMPLE = 128, 512, 20_000
 
 MANIFEST = "file string, records bigint, bytes bigint, sha256 string"
 RECORDS = "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint"
@@ -100,6 +101,25 @@ class RollingWriter:
         return self.name, self.count, self.size, self.hash.hexdigest()
 
 
+def cell_of(ids: DataFrame) -> Column:
+    """The cell of a ``page_id``: never falls as ids grow, and holds few pages wherever the ids lie.
+
+    The same ids give the same cells, however they are partitioned.
+    """
+    n, low, high = ids.agg(F.count("*"), F.min("page_id"), F.max("page_id")).first()
+    share = min(1 << 20, (SAMPLE << 20) // max(n, 1) + 1)
+    chosen = ids.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < share).select("page_id").distinct()
+    picks = sorted(r.page_id for r in chosen.collect())[:: max(1, min(n, SAMPLE) // STRETCHES)]
+    ends = sorted({float(x) for x in (low or 0, *picks, high or 0)})
+    page, widths = F.col("page_id").cast("double"), [b - a for a, b in zip(ends, ends[1:])] + [1.0]
+
+    def within(stretch: Column) -> Column:
+        start, width = F.array(*map(F.lit, ends))[stretch], F.array(*map(F.lit, widths))[stretch]
+        return stretch * CELLS + F.least(F.floor((page - start) / width * CELLS), F.lit(CELLS - 1))
+
+    return bind(F.size(F.filter(F.array(*map(F.lit, ends)), lambda x: x <= page)) - 1, within).cast("int")
+
+
 def write_archives(
     pages: DataFrame, folder: str, revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES
 ) -> DataFrame:
@@ -114,9 +134,7 @@ def write_archives(
     html = F.coalesce(F.col("html"), F.lit(""))
     facts = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).cast("long").alias("size"))
     facts = stored(facts, "warc_facts")
-    low, high = facts.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = low or 0, ((high or 0) - (low or 0)) // CELLS + 1
-    cell = F.floor((F.col("page_id") - low) / width).cast("int")
+    cell = cell_of(facts)
     before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     sizes = facts.groupBy(cell.alias("cell")).agg(F.sum(F.col("size") + 500).alias("size"))
     shards = sizes.select("cell", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / SHARD_BYTES).cast("int").alias("shard"))
@@ -129,10 +147,10 @@ def write_archives(
         "page_id", F.lit(1).alias("kind"), none.alias("digest"), F.lit(None).cast("bigint").alias("first"), "url", "html"
     )
     # A page's links come just before it, so that no join has to move the payloads.
-    # The table of cells has at most CELLS rows.
+    # The table of cells has at most STRETCHES * CELLS rows, or a few more.
     placed = links.filter("page_id != first").unionByName(rows).withColumn("cell", cell).join(F.broadcast(shards), "cell")
     n_shards = (shards.agg(F.max("shard")).first()[0] or 0) + 1
-    placed = placed.drop("cell").repartition(n_shards, "shard").sortWithinPartitions("shard", "page_id", "kind", "url")
+    placed = placed.drop("cell").repartitionById(n_shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "kind", "url")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, files, page, seen = RollingWriter(folder, file_bytes), [], None, {}
@@ -195,7 +213,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
                 yield frame.astype({"refers_to": "Int64"})
 
-    return manifest.select("file").repartition("file").mapInPandas(read, RECORDS)
+    # A list of names is small, but each stands for a task's worth of reading.
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInPandas(read, RECORDS)
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
