@@ -15,6 +15,7 @@ from dealflow.sources.tables import read_table
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that are probably good by the votes of all quality rules; NULL and empty texts go."""
     return quality.keep_good(docs)
 
 
@@ -25,13 +26,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    cut = repeats.remove_repeats(docs)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    """All documents, without the passages that one with a smaller id holds too; ``n_chars`` follows the text."""
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    cut = repeats.remove_repeats(rows)
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    kept = [new.get(f.name, F.col(f"row.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema]
+    return cut.select(*kept)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of all documents with their places in sequences of 2048 tokens."""
     definition = tokens.tokenizer_json(None, "word_bpe_49k.json")
     return packing.pack(stored(packing.token_pieces(docs, definition), "token_pieces"))
 
