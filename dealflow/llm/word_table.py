@@ -1,34 +1,40 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and counts them. The frequent ones are encoded
-once, into a table of bounded size that every task gets. Their ids are joined
-back by position; a word beyond the table is encoded where it occurs. Decoding
-joins each id to its piece.
+Texts are cut into words and dealt into blocks. A block lists its different words
+and writes each text as places in that list. Spark gathers the words of all blocks,
+encodes each distinct one once, and joins the ids back to the blocks, where every
+text takes them by place. Decoding takes the piece of each id in the same way.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm import tokens
+from dealflow.llm.common import stored
 from dealflow.sources.tables import read_table
 
 # A byte-level tokenizer begins a new token at a space or line break that follows a visible
-# character, and at a full stop or comma that follows a letter or digit. Only characters whose
-# class is the same in every version of Unicode count here.
-CUT = "(?<=[!-~\u00a1-\u024f])(?=[ \\n])|(?<=[A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])(?=[.,])"
-# Most words that the table holds.
-TABLE_WORDS = 400_000
-# Words counted more often than this are alike for the choice of the table.
-COUNT_TOP = 1_000
+# character, and at a punctuation mark that follows a letter or digit. Only characters whose
+# class is the same in every version of Unicode count here. The first set has all white space
+# and invisible characters; the second has Latin, Cyrillic, Japanese, Chinese and Korean letters.
+BLANK = "\\x00-\\x20\\x7f-\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff"
+LETTERS = "A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+CUT = f"(?<=[^{BLANK}])(?=[ \\n])|(?<=[{LETTERS}])(?=[.,\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])"
+# Bytes of text in a block; a longer text has one of its own.
+BLOCK_BYTES = 32 << 20
 
-_encoders: dict[int, tokens.WordEncoder] = {}
+NUMBERED = "block bigint, doc_id bigint, places array<int>, words array<string>"
 
 
 def words_of(text: Column) -> Column:
@@ -36,32 +42,49 @@ def words_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), CUT, -1)
 
 
-def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> dict[str, bytes]:
-    """Encode the most frequent words of all ``docs``, at most ``size`` of them, each once.
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of texts of about ``BLOCK_BYTES``."""
+    words = batch.column("words")
+    ends = np.cumsum(pc.list_value_length(words).to_numpy(False))
+    size = np.cumsum(np.r_[0, pc.binary_length(words.flatten()).to_numpy(False)], dtype="i8")[ends]
+    cuts = np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1
+    for a, b in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """Each text of ``docs`` as ``places`` in the word list of its block, and one row with the ``words`` of each block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        names = ["block", "doc_id", "places", "words"]
+        for batch in filter(lambda b: b.num_rows, batches):
+            for part in _blocks(batch):
+                words, n = part.column("words"), part.num_rows
+                coded = words.flatten().dictionary_encode()
+                bounds = pa.array(np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy(False))], pa.int32())
+                places = pa.ListArray.from_arrays(bounds, coded.indices)
+                columns = [pa.array(np.full(n, block)), part.column("doc_id"), places, pa.nulls(n, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+                listed = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+                columns = [pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int32())), listed]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+                block += 1
+
+    words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words_of(F.col("text")).alias("words"))
+    return words.mapInArrow(run, NUMBERED)
 
-    Words as frequent as the last that would still fit are left out together.
-    """
-    counted = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    counted = counted.filter("n > 1").withColumn("n", F.least("n", F.lit(COUNT_TOP))).persist()
-    try:
-        least, total = COUNT_TOP + 1, 0
-        for r in sorted(counted.groupBy("n").agg(F.count("*").alias("words")).collect(), reverse=True):
-            total += r["words"]
-            if total > size:
-                break
-            least = r["n"]
-        shared = docs.sparkSession.sparkContext.broadcast(definition)
-
-        def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                b["ids"] = tokens.encode_words(tokens.load(shared.value), b["word"].tolist())
-                yield b
-
-        chosen = counted.filter(F.col("n") >= least).select("word")
-        table = chosen.mapInPandas(encode, "word string, ids binary").toArrow()
-    finally:
-        counted.unpersist()
-    return dict(zip(table.column("word").to_pylist(), table.column("ids").to_pylist()))
+
+def encode_distinct(words: DataFrame, definition: str) -> DataFrame:
+    """The ``ids`` of each distinct ``word``."""
+    shared = words.sparkSession.sparkContext.broadcast(definition)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            b["ids"] = tokens.encode_words(tokens.load(shared.value), b["word"].tolist())
+            yield b
+
+    return words.select("word").distinct().mapInPandas(encode, "word string, ids binary")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -71,43 +94,43 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def piece_table(definition: str) -> list[bytes]:
+@lru_cache(1)
+def piece_table(definition: str) -> pa.Array:
     """The bytes of every id. Added tokens stand for their own text."""
     d, letters = json.loads(definition), _byte_letters()
     added = {t["id"]: t["content"].encode() for t in d["added_tokens"]}
     pieces = {i: bytes(letters[c] for c in t) for t, i in d["model"]["vocab"].items() if i not in added} | added
-    return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+    return pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.large_binary())
 
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
-    """Per document: its token ids, and the text that they decode to.
+    """Per row of ``docs``: its token ids, and the text that they decode to.
 
     Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and
-    ``decoded``. A NULL text counts as empty and has no ids.
+    ``decoded``. A NULL text counts as empty and has no ids. Repeated rows and ids
+    are kept, as each row is encoded for itself.
     """
-    sc = docs.sparkSession.sparkContext
-    shared = sc.broadcast((definition, word_table(docs, definition)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, table = shared.value
-        if hash(definition) not in _encoders:
-            _encoders.clear()
-        encoder = _encoders.setdefault(hash(definition), tokens.WordEncoder(definition, TABLE_WORDS))
-        encoder.known = table if len(encoder.known) < len(table) else encoder.known
-        pieces = pa.array(piece_table(definition), pa.large_binary())
-        for whole in batches:
-            for at in range(0, whole.num_rows, tokens.TEXTS):
-                batch = whole.slice(at, tokens.TEXTS)
-                ids, ends = encoder.encode(batch.column("words"))
-                text, at_byte = tokens.binary_buffers(pieces.take(pa.array(ids)))
-                text_ends = at_byte[ends]
-                coded = [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                texts = [text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(text_ends[:-1], text_ends[1:])]
-                columns = [batch.column("doc_id"), pa.array(coded, pa.binary()), pa.array(texts, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
-
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    return words.mapInArrow(run, "doc_id bigint, ids binary, decoded string")
+    numbered = stored(number_words(docs), "numbered_words")
+    listed = numbered.filter("words IS NOT NULL").select("block", F.posexplode("words").alias("place", "word"))
+    known = listed.join(encode_distinct(listed, definition), "word").select(F.col("block").alias("owner"), "place", "ids")
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def rebuild(texts: pa.Table, words: pa.Table) -> pa.Table:
+        by_place = words.sort_by("place").column("ids").cast(pa.large_binary()).combine_chunks()
+        pieces, out = piece_table(shared.value), []
+        for batch in texts.to_batches(tokens.TEXTS):
+            places = batch.column("places")
+            joined, at = tokens.binary_buffers(by_place.take(places.flatten()))
+            ids, ends = joined.view("<u4"), at[np.r_[0, np.cumsum(pc.list_value_length(places).to_numpy(False))]] // 4
+            text, at_byte = tokens.binary_buffers(pieces.take(pa.array(ids)))
+            text_ends = at_byte[ends]
+            coded = [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            decoded = [text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(text_ends[:-1], text_ends[1:])]
+            out.append([batch.column("doc_id"), pa.array(coded, pa.binary()), pa.array(decoded, pa.string())])
+        return pa.table([pa.chunked_array(c) for c in zip(*out)], names=["doc_id", "ids", "decoded"])
+
+    texts = numbered.filter("places IS NOT NULL").select("block", "doc_id", "places").groupBy("block")
+    return texts.cogroup(known.groupBy("owner")).applyInArrow(rebuild, "doc_id bigint, ids binary, decoded string")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -87,6 +87,21 @@ def test_word_table_gives_the_ids_of_the_library(docs, nothing, texts):
     assert word_table.encode_and_decode(nothing, definition("byte_bpe_50k.json")).count() == 0
 
 
+def test_words_of_any_script_keep_their_ids(spark, monkeypatch):
+    """Random mixtures of letters, signs and white space of many scripts, made up here; some rows occur twice."""
+    signs = list("aZ9é'st.,!#_ \n\t\r\u00a0\u0085\u180e\u200b\u2028\u3000ЖяѐҀ中国、。，！か゛カー한글กำหิन्दीשלום\u0301😀👍\ufeff٣½") + ["  ", "'ll", " \n"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(signs[i] for i in rng.integers(0, len(signs), n)) for n in rng.integers(0, 60, 3000)]
+    texts += ["Это обычное предложение, а вот и второе. " * 20, "这是一个句子，这是另一个。" * 40]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(7, texts[7]), (None, texts[8])]
+    tokenizer = tokens.load(definition("byte_bpe_50k.json"))
+    monkeypatch.setattr(word_table, "BLOCK_BYTES", 5_000)
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert df.select(word_table.words_of(df["text"]).alias("w")).selectExpr("max(size(w))").head()[0] > 100
+    got = Counter((r.doc_id, r.ids, r.decoded) for r in word_table.encode_and_decode(df, definition("byte_bpe_50k.json")).collect())
+    assert got == Counter((i, ids, t) for (i, t), ids in zip(rows, tokens.encode_words(tokenizer, [t for _, t in rows])))
+
+
 def test_similar_groups_match_all_pairs(docs, nothing, texts):
     def shingles(t):
         w = SPACE.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
