@@ -340,3 +340,28 @@ def test_partial_and_interleaved_quotes_are_found(spark):
     got = quotation.link_quotes(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
     assert {r.message_id: r.reply_to for r in got} == {1: None, 2: None, 3: 1, 4: 1, 5: 4, 6: 2, 7: 2, 8: 6}
     assert {r.message_id: r.conversation_id for r in got} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2, 8: 2}
+
+
+def test_common_phrases_do_not_pair_every_quote_with_every_message(spark):
+    """Made-up mail: 400 messages begin and end alike, and each is answered by phrase, by both phrases, and in full."""
+    n = 400
+    rows = [(i, f"Hello all.\n\nIt is about {i}.\n\nThanks.") for i in range(n)]
+    rows += [(n + i, f"> Thanks.\nWelcome {i}.") for i in range(n)]
+    rows += [(2 * n + i, f"> It is about {i}.\n> \n> Thanks.\nSure.") for i in range(n)]
+    rows += [(3 * n + i, f">> Thanks.\n> Welcome {i}.\nBye.") for i in range(n)]
+    parts = quotation.link_quotes(spark.createDataFrame(rows, "message_id bigint, text string"))
+    want = {i: None for i in range(n)} | {n + i: 0 for i in range(n)}
+    want |= {2 * n + i: i for i in range(n)} | {3 * n + i: n + i for i in range(n)}
+    assert {r.message_id: r.reply_to for r in parts.collect()} == want
+
+
+def test_odd_messages_have_a_defined_place(spark, nothing):
+    """Made up: repeated ids, none at all, a quote of oneself, two messages in a circle and a text of 30,000 paragraphs."""
+    long = "\n\n".join(f"Point {i}" for i in range(30_000))
+    rows = [(1, long), (2, "\n".join(f"> {x}" for x in long.split("\n"))), (2, "> Point 7\nRight."), (None, "> Point 7"), (None, None)]
+    rows += [(3, "Alone.\n> Alone."), (4, "A\n> B"), (5, "B\n> A")]
+    got = quotation.link_quotes(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert Counter((r.message_id, r.conversation_id, r.depth, r.reply_to) for r in got) == Counter(
+        [(1, 1, 0, None), (2, 1, 1, 1), (2, 1, 1, 1), (None,) * 4, (None,) * 4, (3, 3, 0, None), (4, 4, 0, 5), (5, 5, 0, 4)]
+    )
+    assert quotation.link_quotes(nothing.withColumnRenamed("doc_id", "message_id")).count() == 0
