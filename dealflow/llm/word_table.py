@@ -1,19 +1,19 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
 Texts are cut into words and dealt into blocks. A block lists its different words
-and writes each text as places in that list. Spark gathers the words of all blocks,
-encodes each distinct one once, and joins the ids back to the blocks, where every
-text takes them by place. Decoding takes the piece of each id in the same way.
+and writes each text as places in that list. Spark gathers equal words of all blocks,
+encodes them together, and joins the ids back to the blocks, where every text takes
+them by place. Decoding takes the piece of each id in the same way.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm import tokens
-from dealflow.llm.common import stored
 from dealflow.sources.tables import read_table
 
 # A byte-level tokenizer begins a new token at a space or line break that follows a visible
@@ -34,8 +33,6 @@ CUT = f"(?<=[^{BLANK}])(?=[ \\n])|(?<=[{LETTERS}])(?=[.,\u3001\u3002\uff01\uff0c
 # Bytes of text in a block; a longer text has one of its own.
 BLOCK_BYTES = 32 << 20
 
-NUMBERED = "block bigint, doc_id bigint, places array<int>, words array<string>"
-
 
 def words_of(text: Column) -> Column:
     """The words of a text with the white space before them; joined, they are the text."""
@@ -52,39 +49,55 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
-def number_words(docs: DataFrame) -> DataFrame:
-    """Each text of ``docs`` as ``places`` in the word list of its block, and one row with the ``words`` of each block."""
+def _packed(part: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(part)
+    return sink.getvalue().to_pybytes()
+
+
+def number_words(docs: DataFrame, texts: bool) -> DataFrame:
+    """The ``words`` of each block or, for ``texts``, packed tables of each ``doc_id`` and its ``places`` in that list.
+
+    Both have ``block`` and ``crc``, which tells that they come from the same list.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        names = ["block", "doc_id", "places", "words"]
         for batch in filter(lambda b: b.num_rows, batches):
             for part in _blocks(batch):
-                words, n = part.column("words"), part.num_rows
+                words = part.column("words")
                 coded = words.flatten().dictionary_encode()
-                bounds = pa.array(np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy(False))], pa.int32())
-                places = pa.ListArray.from_arrays(bounds, coded.indices)
-                columns = [pa.array(np.full(n, block)), part.column("doc_id"), places, pa.nulls(n, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-                listed = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
-                columns = [pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int32())), listed]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                listed = coded.dictionary
+                crc = zlib.crc32(tokens.binary_buffers(listed.cast(pa.large_binary()))[0])
+                if texts:
+                    bounds = pa.array(np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy(False))], pa.int32())
+                    places = pa.ListArray.from_arrays(bounds, coded.indices)
+                    whole = pa.RecordBatch.from_arrays([part.column("doc_id"), places], names=["doc_id", "places"])
+                    rows = pa.array([_packed(whole.slice(k, tokens.TEXTS)) for k in range(0, len(whole), tokens.TEXTS)])
+                else:
+                    rows = pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)
+                keys = [pa.array([k] * len(rows), pa.int64()) for k in (block, crc)]
+                yield pa.RecordBatch.from_arrays([*keys, rows], names=["block", "crc", "texts" if texts else "words"])
                 block += 1
 
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words_of(F.col("text")).alias("words"))
-    return words.mapInArrow(run, NUMBERED)
+    return words.mapInArrow(run, "block bigint, crc bigint, " + ("texts binary" if texts else "words array<string>"))
 
 
 def encode_distinct(words: DataFrame, definition: str) -> DataFrame:
-    """The ``ids`` of each distinct ``word``."""
+    """The ``ids`` of each ``word``. Equal words are gathered, and encoded once for each batch of rows."""
     shared = words.sparkSession.sparkContext.broadcast(definition)
+    keys = ["block", "crc", "place"]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            b["ids"] = tokens.encode_words(tokens.load(shared.value), b["word"].tolist())
-            yield b
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch.column("word").dictionary_encode()
+            ids = pa.array(tokens.encode_words(tokens.load(shared.value), coded.dictionary.to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), ids.take(coded.indices)], names=[*keys, "ids"])
 
-    return words.select("word").distinct().mapInPandas(encode, "word string, ids binary")
+    gathered = words.repartition("word").sortWithinPartitions("word")
+    return gathered.mapInArrow(encode, "block bigint, crc bigint, place int, ids binary")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -108,17 +121,17 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
 
     Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and
     ``decoded``. A NULL text counts as empty and has no ids. Repeated rows and ids
-    are kept, as each row is encoded for itself.
+    are kept, as each row is encoded for itself. ``docs`` is read twice; the job fails if
+    the rows come in another order the second time.
     """
-    numbered = stored(number_words(docs), "numbered_words")
-    listed = numbered.filter("words IS NOT NULL").select("block", F.posexplode("words").alias("place", "word"))
-    known = listed.join(encode_distinct(listed, definition), "word").select(F.col("block").alias("owner"), "place", "ids")
+    listed = number_words(docs, False).select("block", "crc", F.posexplode("words").alias("place", "word"))
+    known = encode_distinct(listed, definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def rebuild(texts: pa.Table, words: pa.Table) -> pa.Table:
         by_place = words.sort_by("place").column("ids").cast(pa.large_binary()).combine_chunks()
         pieces, out = piece_table(shared.value), []
-        for batch in texts.to_batches(tokens.TEXTS):
+        for batch in (b for packed in texts.column("texts") for b in pa.ipc.open_stream(packed.as_buffer())):
             places = batch.column("places")
             joined, at = tokens.binary_buffers(by_place.take(places.flatten()))
             ids, ends = joined.view("<u4"), at[np.r_[0, np.cumsum(pc.list_value_length(places).to_numpy(False))]] // 4
@@ -129,8 +142,8 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
             out.append([batch.column("doc_id"), pa.array(coded, pa.binary()), pa.array(decoded, pa.string())])
         return pa.table([pa.chunked_array(c) for c in zip(*out)], names=["doc_id", "ids", "decoded"])
 
-    texts = numbered.filter("places IS NOT NULL").select("block", "doc_id", "places").groupBy("block")
-    return texts.cogroup(known.groupBy("owner")).applyInArrow(rebuild, "doc_id bigint, ids binary, decoded string")
+    texts = number_words(docs, True).groupBy("block", "crc")
+    return texts.cogroup(known.groupBy("block", "crc")).applyInArrow(rebuild, "doc_id bigint, ids binary, decoded string")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
