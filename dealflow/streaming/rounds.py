@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealflow.config import DEFAULT, StudyConfig
 from dealflow.functions.columns import region_of, to_millions
 from dealflow.session import work_dir
-from dealflow.sources.tables import RAW_COLUMNS, ddl_schema
+from dealflow.sources.tables import RAW_COLUMNS, ddl_schema, table_path
 
 
 def stream_source(
@@ -46,6 +46,13 @@ def stream_source(
     return r.parquet(path)
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A file stream of table ``name`` of a table folder, be it one file or a folder of them."""
+    # A stream reads a single file only if a pattern names it.
+    folder, table = table_path(root, name).rsplit("/", 1)
+    return stream_source(spark, f"{folder}/{{{table}}}", name)
+
+
 def _batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -217,8 +224,7 @@ def investments_stream_dedup(
 ) -> DataFrame:
     """Append arriving investment rows to a deduplicated table, exactly once across restarts."""
     out = out or work_dir(spark, "investments_dedup")
-    q = dedup_investments(stream_source(spark, root, "investments", glob="investments.parquet"), f"{out}/table",
-                          f"{out}/checkpoint")
+    q = dedup_investments(table_stream(spark, root, "investments"), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return read_deduplicated(spark, f"{out}/table")
 

@@ -324,3 +324,16 @@ def test_shared_ledger_follows_input_changes(spark, sf0001, scratch):
     second = persisted_ledger(spark, folder)
     assert second is not first
     assert second.where("stage = 'seed'").count() == 0
+
+
+@pytest.mark.parametrize("job, table, key", [
+    ("investments_stream_dedup", "investments", ["uuid"]),
+])
+def test_streams_read_tables_of_one_file_and_of_many(spark, sf0001, scratch, job, table, key):
+    from dealflow.streaming import rounds
+
+    spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    one = getattr(rounds, job)(spark, sf0001).orderBy(*key).collect()
+    many = getattr(rounds, job)(spark, scratch).orderBy(*key).collect()
+    assert one
+    assert [[r[k] for k in key] for r in one] == [[r[k] for k in key] for r in many]
