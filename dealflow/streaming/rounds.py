@@ -155,8 +155,7 @@ def round_stream_upsert(
 ) -> DataFrame:
     """Upsert the funding-round stream into a table keyed by round UUID and return the table."""
     out = out or work_dir(spark, "round_upsert")
-    q = upsert_rounds(stream_source(spark, root, "funding_rounds", glob="funding_rounds.parquet"), f"{out}/table",
-                      f"{out}/checkpoint")
+    q = upsert_rounds(table_stream(spark, root, "funding_rounds"), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return read_upserted(spark, f"{out}/table")
 
@@ -194,8 +193,7 @@ def streaming_region_year_totals(
 ) -> DataFrame:
     """Round counts and disclosed totals by target region and year, maintained over the round stream."""
     out = out or work_dir(spark, "region_year_stream")
-    q = run_region_year_totals(stream_source(spark, root, "funding_rounds", glob="funding_rounds.parquet"), out,
-                               f"{out}/checkpoint", cfg)
+    q = run_region_year_totals(table_stream(spark, root, "funding_rounds"), out, f"{out}/checkpoint", cfg)
     q.awaitTermination()
     return read_region_year_totals(spark, out).select(
         "target_region", F.col("year").cast("int").alias("year"), F.col("rounds").cast("long").alias("rounds"),

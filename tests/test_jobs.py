@@ -327,6 +327,8 @@ def test_shared_ledger_follows_input_changes(spark, sf0001, scratch):
 
 
 @pytest.mark.parametrize("job, table, key", [
+    ("round_stream_upsert", "funding_rounds", ["uuid"]),
+    ("streaming_region_year_totals", "funding_rounds", ["target_region", "year"]),
     ("investments_stream_dedup", "investments", ["uuid"]),
 ])
 def test_streams_read_tables_of_one_file_and_of_many(spark, sf0001, scratch, job, table, key):
