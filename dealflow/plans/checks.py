@@ -12,10 +12,13 @@ from dealflow.plans import deals as D
 from dealflow.plans import reports as R
 from dealflow.plans.ledger import (
     assemble_ledger,
-    clean_primary_deals_frame,
+    clean_acquisitions,
     cut_after_first_acquisition,
+    estimated_shares,
     impute_deals,
     persisted_ledger,
+    primary_vc_rounds,
+    split_vc_rounds,
 )
 from dealflow.session import cut_lineage
 from dealflow.sources.tables import Tables
@@ -80,14 +83,13 @@ def _measures(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
 def stage_metrics(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per-stage run statistics: extract sizes, unmatched IDs, missing amounts and rows cut by each rule."""
     t = Tables(spark, root)
-    vc, ma = clean_primary_deals_frame(t, cfg)
-    vc = cut_lineage(vc)
-    ma = cut_lineage(ma)
-    vci, mai = impute_deals(vc, ma, cfg)
-    flagged = cut_after_first_acquisition(vci, mai, flag="_kept")
+    vc, mai = impute_deals(cut_lineage(primary_vc_rounds(t, cfg)), cut_lineage(clean_acquisitions(t, cfg)), cfg)
+    rows_by_investor = split_vc_rounds(cut_after_first_acquisition(vc, mai, flag="_kept"), t.investments, t)
+    measured = ["year", "target_url", "disclosed_value", "estimated_value", "_kept"]
+    flagged = cut_lineage(estimated_shares(rows_by_investor).select(*measured))
     vc_cut = flagged.where("_kept").drop("_kept")
     sec_ai = C.secondary_selection(t, cfg)
-    universe = C.company_universe_frame(t, cfg)
+    universe = cut_lineage(C.company_universe_frame(t, cfg))
     ledger = assemble_ledger(vc_cut, mai, universe, cfg)
     sec_rounds = D.secondary_rounds(t, cfg)
     sec_flagged = D.keep_before_last_merger(sec_rounds, D.merger_years(t, cfg), flag="_kept")

@@ -45,3 +45,24 @@ def test_round_scan_is_pruned_and_filtered(spark, sf0001):
 def test_secondary_year_filter_reaches_scan(spark, sf0001):
     plan = _plan(deals.secondary_round_firms(spark, sf0001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(disb_year,2013\)", plan)
+
+
+def test_ledger_computes_its_rounds_once(spark, data_dir):
+    """Medians, cut and universe share one stored table of rounds, so the last step reads none of their inputs again."""
+    from dealflow.plans.ledger import build_deal_ledger
+
+    files = build_deal_ledger(spark, f"{data_dir}/sf0.001").inputFiles()
+    read = {f.split("/sf0.001/")[-1].split("/")[0] for f in files}
+    assert read == {"investments.parquet", "organizations.parquet"}
+
+
+def test_selected_rounds_are_split_like_all_rounds(spark, data_dir):
+    from dealflow.plans.ledger import primary_vc_rounds, split_selected_rounds, split_vc_rounds
+    from dealflow.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    rounds = primary_vc_rounds(t)
+    some = split_selected_rounds(rounds.where("year = 2017"), t)
+    same = split_vc_rounds(rounds, t.investments, t).where("year = 2017")
+    assert some.count() > 0
+    assert some.exceptAll(same).count() == same.exceptAll(some).count() == 0
