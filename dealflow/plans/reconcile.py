@@ -31,7 +31,7 @@ from dealflow.operators.linking import crosswalk_urls_by_company, restrict_to, s
 from dealflow.operators.medians import exact_quantiles
 from dealflow.plans.companies import secondary_selection
 from dealflow.plans.deals import EQUITY_SQL_LIST, equity_rounds, secondary_acquisitions, secondary_rounds
-from dealflow.plans.ledger import clean_primary_deals_frame
+from dealflow.plans.ledger import clean_acquisitions, primary_vc_rounds, split_selected_rounds
 from dealflow.session import cut_lineage
 from dealflow.sources.tables import Tables
 
@@ -48,12 +48,15 @@ def _select(df: DataFrame, cols=OVERLAP_COLUMNS) -> DataFrame:
 
 def overlap_deals_frame(t: Tables, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """Both vendors' deals from the extract year for the secondary AI companies, deduplicated."""
-    ref_ai = secondary_selection(t, cfg)
-    vc, ma = clean_primary_deals_frame(t, cfg)
-    prim = vc if legacy else vc.unionByName(ma, allowMissingColumns=True)
-    prim = prim.where(F.col("year") >= cfg.extract_from_year)
-    prim = restrict_to(prim, ref_ai, "target_url", "url").withColumn("source", F.lit("primary"))
-    prim = prim.withColumn("organization_id", F.lit(None).cast("bigint"))
+    ref_ai = cut_lineage(secondary_selection(t, cfg).select("company_id", "url"))
+
+    def selected(deals: DataFrame) -> DataFrame:
+        return restrict_to(deals.where(F.col("year") >= cfg.extract_from_year), ref_ai, "target_url", "url")
+
+    prim = split_selected_rounds(selected(primary_vc_rounds(t, cfg)), t)
+    if not legacy:
+        prim = prim.unionByName(selected(clean_acquisitions(t, cfg)), allowMissingColumns=True)
+    prim = prim.withColumn("source", F.lit("primary")).withColumn("organization_id", F.lit(None).cast("bigint"))
 
     # Secondary rounds of the selected companies, one row per URL found for them.
     links = ref_ai.select(F.col("company_id").alias("_sel_cid"), "url").distinct()
@@ -136,7 +139,7 @@ def overlap_reports_frame(overlap: DataFrame) -> DataFrame:
 
 def overlap_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT, legacy: bool = False) -> DataFrame:
     """Value, distinct companies and distinct deals by target region, source vendor and year."""
-    return overlap_reports_frame(overlap_deals_frame(Tables(spark, root), cfg, legacy))
+    return overlap_reports_frame(cut_lineage(overlap_deals_frame(Tables(spark, root), cfg, legacy)))
 
 
 # ---------------------------------------------------------- company-year totals
