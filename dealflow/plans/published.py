@@ -110,7 +110,7 @@ def region_year_tables(spark: SparkSession, path: str, cfg: StudyConfig = DEFAUL
 def masked_ledger_reports(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Publish the pseudonymised deals and build the region-by-year tables from the published files."""
     path = work_dir(spark, "published_deals")
-    publish_deals(all_deals(spark, root, cfg), path)
+    publish_deals(cut_lineage(all_deals(spark, root, cfg)), path)
     return region_year_tables(spark, path, cfg)
 
 

@@ -66,3 +66,13 @@ def test_selected_rounds_are_split_like_all_rounds(spark, data_dir):
     same = split_vc_rounds(rounds, t.investments, t).where("year = 2017")
     assert some.count() > 0
     assert some.exceptAll(same).count() == same.exceptAll(some).count() == 0
+
+
+def test_published_deals_are_computed_once(spark, data_dir, monkeypatch):
+    from dealflow.plans import published
+
+    given = []
+    publish = published.publish_deals
+    monkeypatch.setattr(published, "publish_deals", lambda deals, *rest: given.append(deals) or publish(deals, *rest))
+    published.masked_ledger_reports(spark, f"{data_dir}/sf0.001")
+    assert given[0].inputFiles() == []
