@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -355,6 +356,39 @@ def test_common_phrases_do_not_pair_every_quote_with_every_message(spark):
     assert {r.message_id: r.reply_to for r in parts.collect()} == want
 
 
+def test_quotes_of_common_paragraphs_lead_to_the_best_message(spark):
+    """Made-up mail of nine phrases: every answer equals that of a comparison with all messages."""
+    draw = random.Random(5)
+    phrases = [f"Phrase {x}." for x in "abcdefghi"]
+
+    def some(least: int, most: int) -> tuple[str, ...]:
+        return tuple(draw.sample(phrases, draw.randint(least, most)))
+
+    mails = {i: (some(1, 5), some(0, 4), some(0, 2)) for i in range(600)}
+    # Each paragraph of the last quote is held by shorter messages too, but only one message has all three.
+    mails |= {600 + i: ((p, f"Note {i}."), (), ()) for i, p in enumerate(["x", "y", "z"] * 4)}
+    mails |= {700: (("x", "one", "y", "two", "z", "three"), (), ()), 701: (("Yes.",), ("x", "y", "z"), ())}
+
+    def text(own, quoted, older):
+        return "\n\n".join([f">> {x}" for x in older] + [f"> {x}" for x in quoted] + list(own))
+
+    equal = {}
+    for i, (own, quoted, _) in mails.items():
+        equal.setdefault((own, quoted), i)
+
+    def answered(own, quoted, older):
+        ranks = [
+            (-len({*quoted} & {*o}), -len({*older} & {*q}), len(o) + len(q), i)
+            for (o, q), i in equal.items() if (o, q) != (own, quoted) and {*quoted} & {*o}
+        ]
+        return min(ranks)[3] if ranks else None
+
+    parts = spark.createDataFrame([(i, text(*m)) for i, m in mails.items()], "message_id bigint, text string")
+    got = {r.message_id: r.reply_to for r in quotation.link_quotes(parts).collect()}
+    assert got[701] == 700
+    assert got == {i: answered(*m) for i, m in mails.items()}
+
+
 def test_odd_messages_have_a_defined_place(spark, nothing):
     """Made up: repeated ids, none at all, a quote of oneself, two messages in a circle and a text of 30,000 paragraphs."""
     long = "\n\n".join(f"Point {i}" for i in range(30_000))
