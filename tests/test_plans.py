@@ -76,3 +76,19 @@ def test_published_deals_are_computed_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(published, "publish_deals", lambda deals, *rest: given.append(deals) or publish(deals, *rest))
     published.masked_ledger_reports(spark, f"{data_dir}/sf0.001")
     assert given[0].inputFiles() == []
+
+
+def test_ledger_is_the_same_without_broadcasts(spark, sf0001):
+    """Large tables are shuffled where small ones are broadcast."""
+    from collections import Counter
+
+    from dealflow.plans.ledger import build_deal_ledger
+
+    want = Counter(build_deal_ledger(spark, sf0001).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = Counter(build_deal_ledger(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert want and got == want
