@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.common import stored
+from dealflow.operators import linking
 from dealflow.operators.graph import connected_components
 from dealflow.sources.tables import read_table
 
@@ -37,8 +38,6 @@ MARGIN = 10
 # Shingles that one task of the tree join holds per side.
 BLOCK_SHINGLES = 2_000_000
 FAN_OUT = 8
-# Bitmaps of 4 KB in which wanted documents are marked.
-SIEVE = 1024
 # Bits that the bitmaps of all documents of a block take together, about.
 MAP_BITS = 1 << 29
 
@@ -290,20 +289,8 @@ def link_block(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and a few others.
-
-    The ids are marked in ``SIEVE`` bitmaps of 4 KB each, chosen by hash, which
-    are small enough to go to every task. So most texts that an exact join would
-    drop after a shuffle are never shuffled. Beyond some ten million wanted ids
-    the bitmaps fill up and hold back less.
-    """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE * 32_768))
-    bucket, place = F.floor(bit / 32_768).cast("int"), F.pmod(bit, F.lit(32_768))
-    maps = wanted.select(bucket.alias("_bucket"), place.alias("_place")).groupBy("_bucket")
-    maps = maps.agg(F.bitmap_construct_agg("_place").alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = docs.join(F.broadcast(maps), bucket == F.col("_bucket"))
-    return marked.where(F.bit_get(byte, F.pmod(place, F.lit(8)).cast("int")) == 1).select(*docs.columns)
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and a few others; the rest is never shuffled."""
+    return linking.sieve(docs, "doc_id", wanted, "doc_id")
 
 
 def links_in_cells(docs: DataFrame, placed: DataFrame) -> DataFrame:

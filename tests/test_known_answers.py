@@ -246,3 +246,18 @@ def test_hidden_values_are_estimated_from_all_others(spark):
         (2016, "B", 3.0): (1, 0, None),
         (None, "A", 5.0): (1, 0, None),
     }
+
+
+def test_keyword_search_in_excerpts_equals_that_in_whole_texts(spark):
+    """Made-up texts; some keywords begin in the short text and end in the long one."""
+    from dealflow.functions.columns import full_description, keyword_excerpt, keyword_match
+
+    parts = [
+        None, "", "Uses Deep", "learning for ships", "Learning", "a machine LEARNING firm", "x" * 50 + " computer", "vision " + "y" * 50,
+        "natural language", "processing", "language processing", "neural",
+    ]
+    df = spark.createDataFrame([(a, b) for a in parts for b in parts], "a string, b string")
+    short = full_description(keyword_excerpt("a", end=True), keyword_excerpt("b"))
+    rows = df.select(keyword_match(full_description("a", "b")).alias("whole"), keyword_match(short).alias("short")).collect()
+    assert {r.whole for r in rows} == {None, True, False}
+    assert all(r.whole == r.short for r in rows)

@@ -92,3 +92,30 @@ def test_ledger_is_the_same_without_broadcasts(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert want and got == want
+
+
+def test_rows_outside_the_universe_are_dropped_before_the_exact_join(spark):
+    """The exact join shuffles what the bitmaps leave, not the whole table."""
+    from dealflow.operators.linking import restrict_to
+
+    rows = spark.range(100_000).selectExpr("IF(id % 10 = 0, NULL, id) AS k", "id")
+    universe = spark.createDataFrame([(7,), (7,), (99_999,), (None,), (-1,)], "u bigint")
+    out = restrict_to(rows, universe, "k", "u")
+    assert sorted(r.k for r in out.collect()) == [7, 99_999]
+    joins = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "_u_key" in joins[0] and "_bucket" in joins[1]
+
+
+def test_targets_are_attached_in_one_join(spark, sf0001):
+    """Rounds meet organisations that have their links already, so they are shuffled once."""
+    from dealflow.plans.ledger import primary_vc_rounds
+    from dealflow.sources.tables import Tables
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(primary_vc_rounds(Tables(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert "target_url" in shuffled and "deal_id" not in shuffled and "uuid" not in shuffled
