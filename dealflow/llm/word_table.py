@@ -9,9 +9,9 @@ them by place. Decoding takes the piece of each id in the same way.
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from dealflow.sources.tables import read_table
 # and invisible characters; the second has Latin, Cyrillic, Japanese, Chinese and Korean letters.
 BLANK = "\\x00-\\x20\\x7f-\\xa0\\u1680\\u180e\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u3000\\ufeff"
 LETTERS = "A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
-CUT = f"(?<=[^{BLANK}])(?=[ \\n])|(?<=[{LETTERS}])(?=[.,\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])"
+# What follows is looked at first, as few places have it.
+CUT = f"(?=[ \\n])(?<=[^{BLANK}])|(?=[.,\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])(?<=[{LETTERS}])"
 # Bytes of text in a block; a longer text has one of its own.
 BLOCK_BYTES = 32 << 20
 
@@ -49,46 +50,63 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
-def _packed(part: pa.RecordBatch) -> bytes:
+def _packed(ids: pa.Array, places: pa.ListArray) -> bytes:
+    """Documents and their places, compressed. The lowest bytes of all places come first, then the next, as they compress better apart."""
+    flat = places.flatten().to_numpy().astype("<i4")
+    columns = [
+        pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+        pa.array([pc.list_value_length(places).to_numpy(False)], pa.list_(pa.int32())),
+        pa.array([flat.view("u1").reshape(-1, 4).T.tobytes()], pa.binary()),
+    ]
+    part = pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "places"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(part)
     return sink.getvalue().to_pybytes()
 
 
+def _unpacked(packed: pa.Buffer) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The documents of ``_packed``, where each ends in the places, and the places."""
+    part = pa.ipc.open_stream(packed).read_next_batch()
+    places = np.frombuffer(part.column("places")[0].as_buffer(), "u1").reshape(4, -1).T.copy().view("<i4").ravel()
+    return part.column("doc_id").flatten(), np.cumsum(part.column("n").flatten().to_numpy()), places
+
+
 def number_words(docs: DataFrame, texts: bool) -> DataFrame:
     """The ``words`` of each block or, for ``texts``, packed tables of each ``doc_id`` and its ``places`` in that list.
 
-    Both have ``block`` and ``crc``, which tells that they come from the same list.
+    The number of a ``block`` is a digest of its place and list, which tells that both come from the same list.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        at = TaskContext.get().partitionId() << 32
         for batch in filter(lambda b: b.num_rows, batches):
             for part in _blocks(batch):
                 words = part.column("words")
                 coded = words.flatten().dictionary_encode()
                 listed = coded.dictionary
-                crc = zlib.crc32(tokens.binary_buffers(listed.cast(pa.large_binary()))[0])
+                letters = tokens.binary_buffers(listed.cast(pa.large_binary()))[0]
+                block = int.from_bytes(blake2b(letters, digest_size=8, key=str(at).encode()).digest(), "little", signed=True)
                 if texts:
                     bounds = pa.array(np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy(False))], pa.int32())
                     places = pa.ListArray.from_arrays(bounds, coded.indices)
-                    whole = pa.RecordBatch.from_arrays([part.column("doc_id"), places], names=["doc_id", "places"])
-                    rows = pa.array([_packed(whole.slice(k, tokens.TEXTS)) for k in range(0, len(whole), tokens.TEXTS)])
+                    runs = [(k, tokens.TEXTS) for k in range(0, len(places), tokens.TEXTS)]
+                    rows = pa.array([_packed(part.column("doc_id").slice(*run), places.slice(*run)) for run in runs])
                 else:
                     rows = pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)
-                keys = [pa.array([k] * len(rows), pa.int64()) for k in (block, crc)]
-                yield pa.RecordBatch.from_arrays([*keys, rows], names=["block", "crc", "texts" if texts else "words"])
-                block += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(rows), pa.int64()), rows], names=["block", "texts" if texts else "words"]
+                )
+                at += 1
 
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words_of(F.col("text")).alias("words"))
-    return words.mapInArrow(run, "block bigint, crc bigint, " + ("texts binary" if texts else "words array<string>"))
+    return words.mapInArrow(run, "block bigint, " + ("texts binary" if texts else "words array<string>"))
 
 
 def encode_distinct(words: DataFrame, definition: str) -> DataFrame:
     """The ``ids`` of each ``word``. Equal words are gathered, and encoded once for each batch of rows."""
     shared = words.sparkSession.sparkContext.broadcast(definition)
-    keys = ["block", "crc", "place"]
+    keys = ["block", "place"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +115,7 @@ def encode_distinct(words: DataFrame, definition: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(batch.column, keys), ids.take(coded.indices)], names=[*keys, "ids"])
 
     gathered = words.repartition("word").sortWithinPartitions("word")
-    return gathered.mapInArrow(encode, "block bigint, crc bigint, place int, ids binary")
+    return gathered.mapInArrow(encode, "block bigint, place int, ids binary")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -124,26 +142,26 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     are kept, as each row is encoded for itself. ``docs`` is read twice; the job fails if
     the rows come in another order the second time.
     """
-    listed = number_words(docs, False).select("block", "crc", F.posexplode("words").alias("place", "word"))
+    listed = number_words(docs, False).select("block", F.posexplode("words").alias("place", "word"))
     known = encode_distinct(listed, definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def rebuild(texts: pa.Table, words: pa.Table) -> pa.Table:
         by_place = words.sort_by("place").column("ids").cast(pa.large_binary()).combine_chunks()
         pieces, out = piece_table(shared.value), []
-        for batch in (b for packed in texts.column("texts") for b in pa.ipc.open_stream(packed.as_buffer())):
-            places = batch.column("places")
-            joined, at = tokens.binary_buffers(by_place.take(places.flatten()))
-            ids, ends = joined.view("<u4"), at[np.r_[0, np.cumsum(pc.list_value_length(places).to_numpy(False))]] // 4
+        for packed in texts.column("texts"):
+            documents, last, places = _unpacked(packed.as_buffer())
+            joined, at = tokens.binary_buffers(by_place.take(pa.array(places)))
+            ids, ends = joined.view("<u4"), at[np.r_[0, last]] // 4
             text, at_byte = tokens.binary_buffers(pieces.take(pa.array(ids)))
             text_ends = at_byte[ends]
             coded = [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
             decoded = [text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(text_ends[:-1], text_ends[1:])]
-            out.append([batch.column("doc_id"), pa.array(coded, pa.binary()), pa.array(decoded, pa.string())])
+            out.append([documents, pa.array(coded, pa.binary()), pa.array(decoded, pa.string())])
         return pa.table([pa.chunked_array(c) for c in zip(*out)], names=["doc_id", "ids", "decoded"])
 
-    texts = number_words(docs, True).groupBy("block", "crc")
-    return texts.cogroup(known.groupBy("block", "crc")).applyInArrow(rebuild, "doc_id bigint, ids binary, decoded string")
+    texts = number_words(docs, True).groupBy("block")
+    return texts.cogroup(known.groupBy("block")).applyInArrow(rebuild, "doc_id bigint, ids binary, decoded string")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dealflow.llm import packing, quality, quotation, repeats, sharding, similar, tokens, top_k, url_filter, warc, word_table
@@ -103,6 +104,16 @@ def test_words_of_any_script_keep_their_ids(spark, monkeypatch):
     assert got == Counter((i, ids, t) for (i, t), ids in zip(rows, tokens.encode_words(tokenizer, [t for _, t in rows])))
 
 
+def test_places_of_words_are_packed_tightly():
+    """Most words of a text are frequent and have small numbers; the texts are made up."""
+    flat = np.random.default_rng(3).zipf(1.3, 200_000).clip(max=400_000).astype("i4")
+    places = pa.ListArray.from_arrays(pa.array([0, 5, 5, len(flat)], pa.int32()), pa.array(flat))
+    packed = word_table._packed(pa.array([7, 8, 9]), places)
+    ids, last, back = word_table._unpacked(pa.py_buffer(packed))
+    assert ids.to_pylist() == [7, 8, 9] and last.tolist() == [5, 5, len(flat)] and (back == flat).all()
+    assert len(packed) < 1.5 * len(flat)
+
+
 def test_similar_groups_match_all_pairs(docs, nothing, texts):
     def shingles(t):
         w = SPACE.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
