@@ -33,6 +33,8 @@ LETTERS = "A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u3041-\
 CUT = f"(?=[ \\n])(?<=[^{BLANK}])|(?=[.,\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])(?<=[{LETTERS}])"
 # Bytes of text in a block; a longer text has one of its own.
 BLOCK_BYTES = 32 << 20
+# Words that a task encodes at a time.
+RUN_WORDS = 250_000
 
 
 def words_of(text: Column) -> Column:
@@ -50,13 +52,21 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit integers with the lowest bytes of all first, then the next, as they compress better apart."""
+    return values.astype("<i4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _packed(ids: pa.Array, places: pa.ListArray) -> bytes:
-    """Documents and their places, compressed. The lowest bytes of all places come first, then the next, as they compress better apart."""
-    flat = places.flatten().to_numpy().astype("<i4")
+    """Documents and their places, compressed."""
     columns = [
         pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
         pa.array([pc.list_value_length(places).to_numpy(False)], pa.list_(pa.int32())),
-        pa.array([flat.view("u1").reshape(-1, 4).T.tobytes()], pa.binary()),
+        pa.array([_planes(places.flatten().to_numpy())], pa.binary()),
     ]
     part = pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "places"])
     sink = pa.BufferOutputStream()
@@ -68,7 +78,7 @@ def _packed(ids: pa.Array, places: pa.ListArray) -> bytes:
 def _unpacked(packed: pa.Buffer) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The documents of ``_packed``, where each ends in the places, and the places."""
     part = pa.ipc.open_stream(packed).read_next_batch()
-    places = np.frombuffer(part.column("places")[0].as_buffer(), "u1").reshape(4, -1).T.copy().view("<i4").ravel()
+    places = _from_planes(part.column("places")[0].as_buffer())
     return part.column("doc_id").flatten(), np.cumsum(part.column("n").flatten().to_numpy()), places
 
 
@@ -103,19 +113,56 @@ def number_words(docs: DataFrame, texts: bool) -> DataFrame:
     return words.mapInArrow(run, "block bigint, " + ("texts binary" if texts else "words array<string>"))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, about ``RUN_WORDS`` at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= RUN_WORDS:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def encode_distinct(words: DataFrame, definition: str) -> DataFrame:
-    """The ``ids`` of each ``word``. Equal words are gathered, and encoded once for each batch of rows."""
+    """The ids of each ``word``. Equal words are gathered, and encoded once for each run of rows.
+
+    A row holds many words of one ``block``: their number ``n`` and, as ``coded``, the steps from
+    place to place, the numbers of ids, and the ids. ``ids_by_place`` reads them.
+    """
     shared = words.sparkSession.sparkContext.broadcast(definition)
-    keys = ["block", "place"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = batch.column("word").dictionary_encode()
-            ids = pa.array(tokens.encode_words(tokens.load(shared.value), coded.dictionary.to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), ids.take(coded.indices)], names=[*keys, "ids"])
+        for run in _runs(batches):
+            block, place = (run.column(c).to_numpy() for c in ("block", "place"))
+            order = np.lexsort((place, block))
+            block, place = block[order], place[order]
+            word = run.column("word").combine_chunks().dictionary_encode()
+            known = pa.array(tokens.encode_words(tokens.load(shared.value), word.dictionary.to_pylist()), pa.large_binary())
+            joined, at = tokens.binary_buffers(known.take(word.indices.take(pa.array(order))))
+            ids, at = joined.view("<i4"), at // 4
+            cuts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
+            coded = [
+                _planes(np.concatenate([np.diff(place[a:b], prepend=0), np.diff(at[a : b + 1]), ids[at[a] : at[b]]]))
+                for a, b in zip(cuts[:-1], cuts[1:])
+            ]
+            columns = [pa.array(block[cuts[:-1]]), pa.array(np.diff(cuts), pa.int32()), pa.array(coded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "n", "coded"])
 
     gathered = words.repartition("word").sortWithinPartitions("word")
-    return gathered.mapInArrow(encode, "block bigint, place int, ids binary")
+    return gathered.mapInArrow(encode, "block bigint, n int, coded binary")
+
+
+def ids_by_place(words: pa.Table) -> pa.Array:
+    """The ids of the words of one block, in the order of their places."""
+    parts = [(n, _from_planes(c.as_buffer())) for n, c in zip(words.column("n").to_pylist(), words.column("coded"))]
+    places = np.concatenate([np.cumsum(values[:n]) for n, values in parts])
+    ends = np.cumsum(np.concatenate([values[n : 2 * n] for n, values in parts]), dtype="i8") * 4
+    ids = np.concatenate([values[2 * n :] for n, values in parts])
+    buffers = [None, pa.py_buffer(np.r_[0, ends]), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(places), buffers).take(pa.array(np.argsort(places)))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -147,7 +194,7 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def rebuild(texts: pa.Table, words: pa.Table) -> pa.Table:
-        by_place = words.sort_by("place").column("ids").cast(pa.large_binary()).combine_chunks()
+        by_place = ids_by_place(words)
         pieces, out = piece_table(shared.value), []
         for packed in texts.column("texts"):
             documents, last, places = _unpacked(packed.as_buffer())

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from dealflow.llm import packing, quality, quotation, repeats, sharding, similar, tokens, top_k, url_filter, warc, word_table
@@ -114,6 +115,20 @@ def test_places_of_words_are_packed_tightly():
     assert len(packed) < 1.5 * len(flat)
 
 
+def test_ids_of_a_block_travel_together(spark, monkeypatch):
+    """Two blocks of made-up words; each gets a few rows, and every word its own ids."""
+    monkeypatch.setattr(word_table, "RUN_WORDS", 700)
+    words = [f"w{k * k}" for k in range(3_000)] + [""]
+    rows = [(b, i, w) for b in (-5, 9) for i, w in enumerate(words[:: b % 3 + 1])]
+    df = spark.createDataFrame(rows, "block bigint, place int, word string").repartition(4)
+    got = word_table.encode_distinct(df, definition("byte_bpe_50k.json")).toArrow()
+    assert got.num_rows < 100
+    tokenizer = tokens.load(definition("byte_bpe_50k.json"))
+    for b in (-5, 9):
+        ids = word_table.ids_by_place(got.filter(pc.equal(got.column("block"), b)))
+        assert ids.to_pylist() == tokens.encode_words(tokenizer, words[:: b % 3 + 1])
+
+
 def test_similar_groups_match_all_pairs(docs, nothing, texts):
     def shingles(t):
         w = SPACE.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
