@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.operators.linking import sieve
+
 
 def empty_columns(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, column_name)`` for every column that is NULL in every row."""
@@ -58,9 +60,19 @@ def likely_key(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def possible_copies(df: DataFrame) -> DataFrame:
+    """All rows that occur more than once, and a few others.
+
+    Only a hash of each row is shuffled to find them. ``df`` is read twice.
+    """
+    hashed = df.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    repeated = hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return sieve(hashed, "_row", repeated, "_row").drop("_row")
+
+
 def duplicate_rows(df: DataFrame, table_name: str, id_col: str = "uuid") -> DataFrame:
     """Every row that occurs more than once (NULL equal to NULL), with its number of copies."""
-    g = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    g = possible_copies(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") >= 2).select(
         F.lit(table_name).alias("table_name"), F.col(id_col).alias("row_uuid"), "copies"
     )

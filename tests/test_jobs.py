@@ -9,10 +9,14 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow.config import DEFAULT
 from dealflow.operators.graph import connected_components, follow_parents
 from dealflow.operators.masking import id_dictionary
+from dealflow.operators.quality import duplicate_rows, possible_copies
+from dealflow.plans.deals import equity_investments
 from dealflow.sources.csv import read_csv, write_csv
 from dealflow.sources.snapshots import read_snapshot, write_snapshot
+from dealflow.sources.tables import Tables
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, scratch):
@@ -339,3 +343,20 @@ def test_streams_read_tables_of_one_file_and_of_many(spark, sf0001, scratch, job
     many = getattr(rounds, job)(spark, scratch).orderBy(*key).collect()
     assert one
     assert [[r[k] for k in key] for r in one] == [[r[k] for k in key] for r in many]
+
+
+def test_only_rows_with_copies_are_compared_whole(spark):
+    rows = [(i, None if i % 2 else f"n{i}") for i in range(5_000)] + [(7, None), (8, "n8"), (8, "n8"), (None, None), (None, None)]
+    df = spark.createDataFrame(rows, "id bigint, `a.name` string")
+    assert 7 <= possible_copies(df).count() < 30
+    got = {(r.row_uuid, r.copies) for r in duplicate_rows(df, "made_up", "id").collect()}
+    assert got == {(7, 2), (8, 3), (None, 2)}
+
+
+def test_investments_in_other_rounds_are_left_out_early(spark, sf0001):
+    t = Tables(spark, sf0001)
+    equity = {r.uuid for r in t.funding_rounds.where(F.col("investment_type").isin(list(DEFAULT.equity_types))).collect()}
+    wanted = sorted(r.uuid for r in t.investments.collect() if r.funding_round_uuid in equity)
+    kept = [(r.uuid, r.funding_round_uuid) for r in equity_investments(t).collect()]
+    assert sorted(i for i, found in kept if found in equity) == wanted
+    assert len(kept) < len(wanted) + 10 < t.investments.count()
