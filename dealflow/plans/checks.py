@@ -84,7 +84,7 @@ def stage_metrics(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) ->
     """Per-stage run statistics: extract sizes, unmatched IDs, missing amounts and rows cut by each rule."""
     t = Tables(spark, root)
     vc, mai = impute_deals(cut_lineage(primary_vc_rounds(t, cfg)), cut_lineage(clean_acquisitions(t, cfg)), cfg)
-    rows_by_investor = split_vc_rounds(cut_after_first_acquisition(vc, mai, flag="_kept"), t.investments, t)
+    rows_by_investor = split_vc_rounds(cut_after_first_acquisition(vc, mai, flag="_kept"), D.equity_investments(t, cfg), t)
     measured = ["year", "target_url", "disclosed_value", "estimated_value", "_kept"]
     flagged = cut_lineage(estimated_shares(rows_by_investor).select(*measured))
     vc_cut = flagged.where("_kept").drop("_kept")
@@ -99,7 +99,7 @@ def stage_metrics(spark: SparkSession, root: str, cfg: StudyConfig = DEFAULT) ->
     no_url = F.when(F.col("url").isNull(), F.col("company_id"))
     rows = F.count(F.lit(1))
     parts = [
-        _measures(C.primary_ai_rows(t, cfg), {"extract.primary_ai_company_rows": rows}),
+        _measures(C.primary_ai_rows(t, cfg, excerpts=True), {"extract.primary_ai_company_rows": rows}),
         _measures(sec_ai, {
             "extract.secondary_ai_company_rows": rows,
             "linking.secondary_companies_without_url": F.count_distinct(no_url),
